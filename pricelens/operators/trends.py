@@ -101,3 +101,28 @@ def price_outliers(clean: DataFrame) -> DataFrame:
             .select("topic_partition", "msg_offset", "product_code", "platform_name", "price",
                     m.cast("decimal(10,2)").alias("day_median"),
                     (F.col("price").cast("double") / m.cast("double")).alias("ratio")))
+
+
+def forecast_next_day(clean: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame:
+    """Next-day average price per (product, platform) from a least-squares
+    line through its daily averages; with a single day of data the forecast
+    is that day's average.
+
+    Two aggregations: daily averages (partially aggregated), then one small
+    row per key-day fitted per key.
+    """
+    day = F.to_date("event_timestamp")
+    daily = (_timed(clean).groupBy("product_code", "platform_name", day.alias("day"))
+             .agg((F.sum("price").cast("double") / F.count("price")).alias("avg_price")))
+    x = F.datediff("day", F.to_date(F.lit(origin))).cast("double")
+    g = (daily.select("product_code", "platform_name", "day", x.alias("x"), "avg_price")
+         .groupBy("product_code", "platform_name")
+         .agg(F.count(F.lit(1)).alias("n_days"), F.max("day").alias("last_day"),
+              F.max("x").alias("x_last"), F.covar_pop("x", "avg_price").alias("cxy"),
+              F.var_pop("x").alias("vx"), F.avg("x").alias("mx"), F.avg("avg_price").alias("my"),
+              F.max_by("avg_price", "x").alias("last_avg")))
+    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
+    fitted = F.col("my") + slope * (F.col("x_last") + 1 - F.col("mx"))
+    return g.select("product_code", "platform_name", F.date_add("last_day", 1).alias("forecast_day"),
+                    F.when(F.col("n_days") > 1, fitted).otherwise(F.col("last_avg")).alias("forecast_price"),
+                    slope.alias("slope_per_day"), "n_days", F.col("last_avg").alias("last_day_avg"))

@@ -177,3 +177,28 @@ def feed_quality_daily(spark, folder):
 def price_feed_publish(spark, folder):
     """Encoded messages for the price topic (written by ``sinks.topic``)."""
     return MS.encode_price_messages(decoded(spark, folder))
+
+
+def late_price_rows(spark, folder):
+    """Cleaned rows that arrived after their hourly window closed (5-second
+    watermark over arrival order)."""
+    from pricelens.operators.lateness import late_price_rows as late
+    return late(cleaned(spark, folder))
+
+
+def price_raw_daily_files(spark, folder):
+    """Write cleaned rows split by event date twice (the second run replaces
+    the dates it touches) and read the folder back."""
+    from pricelens.session import work_dir
+    from pricelens.sinks import files as FS
+    cols = [c for c in CLEAN_COLUMNS if c != "processed_at"]
+    rows = cleaned(spark, folder).select(*cols).withColumn("event_date", F.to_date("event_timestamp"))
+    out = work_dir(spark, "price_raw_daily")
+    FS.overwrite_partitions(rows, out, "event_date", sort_by=("product_code", "platform_name"))
+    FS.overwrite_partitions(rows, out, "event_date", sort_by=("product_code", "platform_name"))
+    return spark.read.parquet(out).select(*cols, "event_date")
+
+
+def price_forecast_next_day(spark, folder):
+    from pricelens.operators.trends import forecast_next_day
+    return forecast_next_day(cleaned(spark, folder))

@@ -45,3 +45,16 @@ STATS_KEY = ("product_code", "platform_name", "window_start")
 
 PRICE_HISTORY_COLUMNS = ("id", "product_id", "competitor_id", "price", "currency",
                          "availability", "created_at", "url")
+
+STATS_SCHEMA = T.StructType([
+    T.StructField("product_code", T.StringType()),
+    T.StructField("platform_name", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("avg_price", T.DoubleType()),
+    T.StructField("min_price", T.DoubleType()),
+    T.StructField("max_price", T.DoubleType()),
+    T.StructField("update_count", T.LongType()),
+    T.StructField("price_range", T.DoubleType()),
+    T.StructField("premium_count", T.LongType()),
+])

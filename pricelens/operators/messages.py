@@ -18,11 +18,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Parse each message once: metadata, raw value, ``reason`` (null when the
     message decodes) and the five typed fields."""
     parsed = messages.select(*META, "value", D.parse_price_json(F.col("value")).alias("_j"))
-    return parsed.select(
-        *META, "value",
-        D.bad_reason(F.col("value"), F.col("_j")).alias("reason"),
-        *D.decoded_fields(F.col("_j")),
-    )
+    # The derived fields leave through a one-row generator: later filters on
+    # them cannot be pushed below it, so each message is parsed exactly once
+    # instead of once per predicate that mentions a field.
+    rec = F.struct(D.bad_reason(F.col("value"), F.col("_j")).alias("reason"),
+                   *D.decoded_fields(F.col("_j")))
+    return parsed.select(*META, "value", F.inline(F.array(rec)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

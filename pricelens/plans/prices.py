@@ -16,15 +16,19 @@ from pricelens.operators import sketches as SK
 from pricelens.operators import stats as ST
 from pricelens.operators import trends as TR
 from pricelens.session import configure
-from pricelens.sources.tables import price_messages, read_table
+from pricelens.sources.tables import price_messages, read_table, spread
 
 CLEAN_COLUMNS = ("topic_partition", "msg_offset", "event_timestamp", "product_code", "price",
                  "platform_name", "is_premium_price", "competitor_id", "processed_at")
 
 
-def decoded(spark: SparkSession, folder: str) -> DataFrame:
+def messages(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return MS.decode_messages(price_messages(spark, folder))
+    return spread(price_messages(spark, folder))
+
+
+def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    return MS.decode_messages(messages(spark, folder))
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +41,7 @@ def price_message_decode(spark, folder):
 
 
 def bad_price_messages(spark, folder):
-    configure(spark)
-    return MS.bad_messages(price_messages(spark, folder))
+    return MS.bad_messages(messages(spark, folder))
 
 
 def price_message_dedup(spark, folder):
@@ -170,8 +173,7 @@ def competitor_feed_map(spark, folder):
 
 
 def feed_quality_daily(spark, folder):
-    configure(spark)
-    return QL.feed_quality_daily(price_messages(spark, folder))
+    return QL.feed_quality_daily(messages(spark, folder))
 
 
 def price_feed_publish(spark, folder):

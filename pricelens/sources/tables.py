@@ -17,3 +17,18 @@ def price_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered price-topic messages: msg_key, topic_partition, msg_offset,
     publish_time, value."""
     return read_table(spark, folder, "price_messages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    JSON decoding is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by a single task.  Scans that already have enough
+    splits (any large table) are returned unchanged, so no shuffle is added
+    where the data is big.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

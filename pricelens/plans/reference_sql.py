@@ -217,3 +217,57 @@ BY_QUERY = {
     "exact_price_quantiles": EXACT_PRICE_QUANTILES,
     "feed_quality_daily": FEED_QUALITY_DAILY,
 }
+
+# Stored-history and behaviour jobs.
+RECENT_PRICES = """
+WITH top AS (
+  SELECT id, product_id, competitor_id, price, created_at FROM price_history
+  ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 1000)
+SELECT t.id, t.product_id, t.competitor_id, c.competitor_name AS platform, t.price, t.created_at
+FROM top t LEFT JOIN competitors c USING (competitor_id)
+"""
+
+COMPETITOR_COMPARISON = """
+WITH top AS (
+  SELECT id, competitor_id, price FROM price_history
+  ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 1000)
+SELECT competitor_id, CAST(sum(price) AS DOUBLE) / count(price) AS mean_price,
+       min(price) AS min_price, max(price) AS max_price, count(*) AS n_rows
+FROM top GROUP BY competitor_id
+"""
+
+ORPHAN_PRICES = """
+SELECT h.id, h.product_id, h.competitor_id,
+       h.product_id IN (SELECT product_id FROM product_catalog) IS TRUE AS has_product,
+       h.competitor_id IN (SELECT competitor_id FROM competitors) IS TRUE AS has_competitor,
+       NOT (h.product_id IN (SELECT product_id FROM product_catalog) IS TRUE
+            AND h.competitor_id IN (SELECT competitor_id FROM competitors) IS TRUE) AS orphan
+FROM price_history h
+"""
+
+HISTORY_LOOKUP = """
+SELECT * FROM price_history
+WHERE product_id = 'P00042' AND created_at >= TIMESTAMP '2025-03-10 00:00:00'
+  AND created_at < TIMESTAMP '2025-03-11 00:00:00'
+"""
+
+CATALOG_CONFLICTS = """
+WITH v AS (SELECT product_id, product_name, category, base_price, stock, count(*) AS n
+           FROM product_catalog GROUP BY ALL)
+SELECT product_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions
+FROM v GROUP BY product_id HAVING count(*) >= 2
+"""
+
+SHOPPER_EVENT_DEDUP = """
+SELECT timestamp, user_id, product_id, event_type, device, location, count(*) AS n_copies
+FROM shopper_events GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "recent_prices": RECENT_PRICES,
+    "competitor_comparison": COMPETITOR_COMPARISON,
+    "orphan_prices": ORPHAN_PRICES,
+    "history_lookup": HISTORY_LOOKUP,
+    "catalog_conflicts": CATALOG_CONFLICTS,
+    "shopper_event_dedup": SHOPPER_EVENT_DEDUP,
+})

@@ -1,11 +1,8 @@
 """Connected components of sign-up rows linked by shared emails or usernames.
 
-Rows and link keys form a bipartite graph.  Labels start as each row's
-user_id and shrink by alternating min-aggregations (key <- min of its rows,
-row <- min of its keys) until no label changes.  Every step is a grouped
-aggregate with map-side combining, so a key shared by very many rows is
-reduced per task; each round's labels are checkpointed to the shared folder
-to keep the plan short.
+Every row is linked to the smallest user_id that shares one of its keys, which
+gives one link per row and key instead of all pairs, and the components of
+those links are the groups.
 """
 
 from __future__ import annotations
@@ -13,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.session import reliable_checkpoint
+from pricelens.operators.components import connected_components
 
 
 def _norm(c: str):
@@ -29,22 +26,11 @@ def link_keys(signups: DataFrame) -> DataFrame:
 
 def identity_groups(signups: DataFrame) -> DataFrame:
     """user_id, group_id (smallest user_id of its component), group_size."""
-    edges = reliable_checkpoint(link_keys(signups))
-    labels = reliable_checkpoint(signups.select("user_id").distinct()
-                                 .withColumn("label", F.col("user_id")))
-    while True:
-        key_min = (edges.join(labels, "user_id").groupBy("key")
-                   .agg(F.min("label").alias("klabel")))
-        via_keys = (edges.join(key_min, "key").groupBy("user_id")
-                    .agg(F.min("klabel").alias("nlabel")))
-        new = (labels.join(via_keys, "user_id", "left")
-               .select("user_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                       (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed")))
-        new = reliable_checkpoint(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("user_id", F.col("label").alias("group_id"), "group_size"))
+    links = link_keys(signups)
+    firsts = links.groupBy("key").agg(F.min("user_id").alias("first_id"))
+    roots = connected_components(links.join(firsts, "key"), "user_id", "first_id")
+    users = signups.select("user_id").distinct()
+    groups = (users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
+              .select("user_id", F.coalesce("root", "user_id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("user_id", "group_id", "group_size")

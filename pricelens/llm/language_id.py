@@ -82,7 +82,7 @@ class CrossParser:
                 root[self.classes[symbol]] = (base + target * self.width) * 2 + 1
             table = np.tile(root, (len(moves), 1))
             for state, own in enumerate(moves):
-                if own:
+                if own and state:  # the root always begins a phrase
                     table[state, self.classes[list(own)]] = (base + np.fromiter(own.values(), np.int64, len(own)) * self.width) * 2
             tables.append(table.ravel())
             self.roots.append(base)
@@ -103,7 +103,7 @@ class CrossParser:
         classes[0] = 0
         columns = np.ascontiguousarray(classes[np.frombuffer(padded, np.uint8)].reshape(-1, _PIECE).T)
         state = np.repeat(np.array(self.roots, np.int64)[:, None], columns.shape[1], axis=1)
-        count = np.ones(state.shape, np.int64)
+        count = np.zeros(state.shape, np.int64)
         for symbols in columns:
             step = self.table[state + symbols]
             count += step & 1

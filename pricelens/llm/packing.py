@@ -149,8 +149,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str
 
         def cut(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
             rows = []
-            for doc_id, own in zip(doc_ids, ids.of(texts), strict=True):
-                own += end
+            for doc_id, text in zip(doc_ids, texts, strict=True):
+                own = ids.of(text) + end
                 size, start, piece = len(own) // 4, 0, 0
                 stop = size % capacity or min(size, capacity)
                 while start < size:

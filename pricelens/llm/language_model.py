@@ -21,7 +21,7 @@ from pricelens.llm import shards
 from pricelens.llm.words import WordHashes, scramble
 from pricelens.session import reliable_checkpoint
 
-#: One training document in so many is deleted for learning the weights.
+#: One shard of documents in so many is deleted for learning the weights.
 DELETED_SHARE = 8
 #: Estimates are told apart by half powers of two when the weights are learned.
 STEPS = 2
@@ -46,17 +46,17 @@ class _Tokens:
 
     def __init__(self, shard: pa.Table, parts: int, held_part: int):
         table = WordHashes()
-        self.ids, hashes, self.held, deleted = [], [], [], []
+        self.ids, hashes, self.held = [], [], []
+        deleted = shard["shard"][0].as_py() % DELETED_SHARE == 1
         for doc_id, text in shards.documents(shard):
             number = zlib.crc32(b"" if doc_id is None else str(doc_id).encode())
             self.ids.append(doc_id)
             self.held.append(number % parts == held_part)
-            deleted.append(number // parts % DELETED_SHARE == 0)
             hashes.append(table.of(text.lower().split()))
         self.sizes = np.array([len(h) + 1 for h in hashes], np.int64)
         self.tokens = np.concatenate([x for h in hashes for x in (h, [_END])]).astype(np.uint64)
         contexts = np.concatenate([x for h in hashes for x in ([_START], h)]).astype(np.uint64)
-        part = np.where(self.held, 2, np.array(deleted, int))  # 0: kept, 1: deleted, 2: held out
+        part = np.where(self.held, 2, int(deleted))  # 0: kept, 1: deleted, 2: held out
         self.part = np.repeat(part, self.sizes)
         n = len(self.tokens)
         self.keys, place = np.unique(np.concatenate([
@@ -171,7 +171,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                        level(_ratio(counts[t.word[here]], kept))]), axis=1, return_counts=True)
         return pa.table({"band": cells[0], "pair": cells[1], "word": cells[2], "n": n.astype(np.int64)})
 
-    cells = (by_shard.cogroup(counted).applyInArrow(observe, "band long, pair long, word long, n long")
+    deleted_shards = f"shard % {DELETED_SHARE} = 1"
+    cells = (texts.where(deleted_shards).groupBy("shard").cogroup(answers.where("shard >= 0").where(deleted_shards).groupBy("shard"))
+             .applyInArrow(observe, "band long, pair long, word long, n long")
              .groupBy("band", "pair", "word").agg(F.sum("n").alias("n")))
     # at most 65 bands times two estimates in half powers of two
     weights = learn_weights([tuple(r) for r in cells.collect()], uniform)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 REQUESTS = "bucket int, shard int, keys binary, extra binary"
 ANSWERS = "shard int, bucket int, answer binary"
 
-MIN_SHARD, MAX_SHARD, AIM_SHARDS = 4 << 20, 64 << 20, 1000
+MIN_SHARD, MAX_SHARD, AIM_SHARDS, LEAST_SHARDS = 4 << 20, 64 << 20, 1000, 16
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -49,13 +49,13 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
 
     Shards are ranges of ids in rising order, with about equally many documents;
     their text size is a thousandth of the corpus, 4 MB at least and 64 MB at
-    most.  Ids must be whole numbers; a null id counts as the smallest, a null
+    most, but there are 16 shards at least.  Ids must be whole numbers; a null id counts as the smallest, a null
     text as empty.
     """
     size, cuts = docs.agg(
         F.coalesce(F.sum(F.octet_length(F.col(text_col))), F.lit(0)),
         F.percentile_approx(F.col(id_col).cast("long"), [i / 4096 for i in range(1, 4096)], 40_000)).first()
-    shards = max(1, math.ceil(size / min(MAX_SHARD, max(MIN_SHARD, size / AIM_SHARDS))))
+    shards = max(LEAST_SHARDS, math.ceil(size / min(MAX_SHARD, max(MIN_SHARD, size / AIM_SHARDS))))
     cuts = cuts or []
     split = 1 + shards // 4096  # more shards than cuts: the ids between two cuts are split evenly
     if split == 1:

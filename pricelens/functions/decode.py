@@ -16,10 +16,10 @@ _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_price_json(value: Column) -> Column:
-    """Struct with one VARIANT per price field plus ``_corrupt`` (the raw text
-    when the value is not a JSON object)."""
-    return F.from_json(value, PRICE_JSON_VARIANTS,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    """Struct of ``v`` with one VARIANT per price field, ``end`` (1 if nothing
+    follows the value) and ``_corrupt`` (set when the value is not valid JSON)."""
+    return F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')), PRICE_JSON_VARIANTS,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
 
 
 def json_type(field: Column) -> Column:
@@ -46,7 +46,7 @@ def bad_reason(value: Column, parsed: Column) -> Column:
     'null' (no value), 'empty' (empty or only blanks), 'malformed' (not one
     JSON object), 'type' (a field of the wrong JSON type); first match wins.
     """
-    types = {c: json_type(parsed[c]) for c in PRICE_FIELDS}
+    types = {c: json_type(parsed["v"][c]) for c in PRICE_FIELDS}
     type_ok = (
         (_absent(types["timestamp"]) | _is_integer(types["timestamp"]))
         & (_absent(types["competitor_price"]) | _is_number(types["competitor_price"]))
@@ -54,7 +54,7 @@ def bad_reason(value: Column, parsed: Column) -> Column:
         & (_absent(types["competitor_id"]) | (types["competitor_id"] == "STRING"))
         & (_absent(types["platform"]) | (types["platform"] == "STRING"))
     )
-    is_object = value.rlike(r"^\s*\{") & parsed.isNotNull() & parsed["_corrupt"].isNull()
+    is_object = value.rlike(r"^\s*\{") & parsed.isNotNull() & parsed["_corrupt"].isNull() & (F.coalesce(parsed["end"], F.lit(0)) == 1)
     return (F.when(value.isNull(), F.lit("null"))
             .when(value.rlike(r"^\s*$"), F.lit("empty"))
             .when(~is_object, F.lit("malformed"))
@@ -62,11 +62,12 @@ def bad_reason(value: Column, parsed: Column) -> Column:
 
 
 def decoded_fields(parsed: Column) -> list[Column]:
-    """The five typed fields of a decodable message (ts_seconds renamed)."""
+    """The five typed fields of a decodable message (ts_seconds renamed); a field
+    of the wrong type is null, as bad messages are decoded too."""
     return [
-        F.variant_get(parsed["timestamp"], "$", "bigint").alias("ts_seconds"),
-        F.variant_get(parsed["product_id"], "$", "string").alias("product_id"),
-        F.variant_get(parsed["competitor_id"], "$", "string").alias("competitor_id"),
-        F.variant_get(parsed["platform"], "$", "string").alias("platform"),
-        F.variant_get(parsed["competitor_price"], "$", "double").alias("competitor_price"),
+        F.try_variant_get(parsed["v"]["timestamp"], "$", "bigint").alias("ts_seconds"),
+        F.try_variant_get(parsed["v"]["product_id"], "$", "string").alias("product_id"),
+        F.try_variant_get(parsed["v"]["competitor_id"], "$", "string").alias("competitor_id"),
+        F.try_variant_get(parsed["v"]["platform"], "$", "string").alias("platform"),
+        F.try_variant_get(parsed["v"]["competitor_price"], "$", "double").alias("competitor_price"),
     ]

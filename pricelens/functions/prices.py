@@ -15,7 +15,7 @@ def cents(price: Column) -> Column:
     Going through the text keeps 1.005 at 1.01 and 0.004 at 0.00, where
     rounding the binary double would give 1.00.
     """
-    exact = price.cast("string").try_cast("decimal(38,10)")
+    exact = price.cast("string").try_cast("decimal(38,25)")
     return F.round(exact, 2).try_cast("decimal(10,2)")
 
 

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 
 def cross_platform_spread(hourly: DataFrame) -> DataFrame:
-    """Least and greatest platform average per product-hour (>= 2 platforms)."""
+    """Least and greatest platform average per product-hour (>= 2 platforms);
+    spread_pct is null where the least is zero."""
     g = (hourly.groupBy("product_code", "window_start")
          .agg(F.min("avg_price").alias("low_avg"), F.max("avg_price").alias("high_avg"),
               F.count(F.lit(1)).alias("n_platforms"))
          .where(F.col("n_platforms") >= 2))
     spread = F.col("high_avg") - F.col("low_avg")
     return g.select("product_code", "window_start", "low_avg", "high_avg", spread.alias("spread"),
-                    (spread / F.col("low_avg") * 100).alias("spread_pct"), "n_platforms")
+                    (F.try_divide(spread, F.col("low_avg")) * 100).alias("spread_pct"), "n_platforms")
 
 
 def cheapest_platform_hourly(hourly: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def price_drop_alerts(hourly: DataFrame, threshold_pct: float = 10.0) -> DataFra
         "product_code", "platform_name", "window_start", "avg_price",
         F.lag("window_start").over(w).alias("prev_window_start"),
         F.lag("avg_price").over(w).alias("prev_avg"))
-    drop = (F.col("prev_avg") - F.col("avg_price")) / F.col("prev_avg") * 100
+    drop = F.try_divide(F.col("prev_avg") - F.col("avg_price"), F.col("prev_avg")) * 100
     return (prev.where(F.col("prev_avg").isNotNull())
             .select("product_code", "platform_name", "window_start", "prev_window_start",
                     "prev_avg", "avg_price", drop.alias("drop_pct"))

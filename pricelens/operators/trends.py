@@ -64,7 +64,7 @@ def price_volatility(clean: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(y).alias("mean_price"),
               F.stddev_samp(y).alias("stddev_price")))
     return (g.where(F.col("n_rows") >= 2)
-            .withColumn("cv", F.col("stddev_price") / F.col("mean_price")))
+            .withColumn("cv", F.try_divide("stddev_price", "mean_price")))
 
 
 def exact_price_quantiles(clean: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def price_outliers(clean: DataFrame) -> DataFrame:
     """Observations below half or above twice the product's lower median
-    price of the day across platforms."""
+    price of the day across platforms; ratio is null where the median is zero."""
     timed = _timed(clean).withColumn("day", F.to_date("event_timestamp"))
     med = (timed.groupBy("product_code", "day")
            .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("day_median")))
@@ -100,7 +100,7 @@ def price_outliers(clean: DataFrame) -> DataFrame:
     return (j.where((F.col("price") < m / 2) | (F.col("price") > m * 2))
             .select("topic_partition", "msg_offset", "product_code", "platform_name", "price",
                     m.cast("decimal(10,2)").alias("day_median"),
-                    (F.col("price").cast("double") / m.cast("double")).alias("ratio")))
+                    F.try_divide(F.col("price").cast("double"), m.cast("double")).alias("ratio")))
 
 
 def forecast_next_day(clean: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame:

@@ -16,7 +16,7 @@ from pricelens.operators import sketches as SK
 from pricelens.operators import stats as ST
 from pricelens.operators import trends as TR
 from pricelens.session import configure
-from pricelens.sources.tables import price_messages, read_table, spread
+from pricelens.sources.tables import price_messages, read_table
 
 CLEAN_COLUMNS = ("topic_partition", "msg_offset", "event_timestamp", "product_code", "price",
                  "platform_name", "is_premium_price", "competitor_id", "processed_at")
@@ -24,7 +24,7 @@ CLEAN_COLUMNS = ("topic_partition", "msg_offset", "event_timestamp", "product_co
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return spread(price_messages(spark, folder))
+    return price_messages(spark, folder)
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ decoded AS (
   FROM classified WHERE reason IS NULL
 ),
 rounded AS (
-  SELECT *, TRY_CAST(round(TRY_CAST(CAST(competitor_price AS VARCHAR) AS DECIMAL(38, 10)), 2)
+  SELECT *, TRY_CAST(round(TRY_CAST(CAST(competitor_price AS VARCHAR) AS DECIMAL(38,25)), 2)
                      AS DECIMAL(10, 2)) AS price_r
   FROM decoded
 ),

@@ -13,22 +13,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def price_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered price-topic messages: msg_key, topic_partition, msg_offset,
-    publish_time, value."""
-    return read_table(spark, folder, "price_messages")
+#: Session setting: deal the messages to so many tasks before they are decoded.
+DECODE_PARTITIONS = "spark.pricelens.decodePartitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than task slots over all slots.
+def price_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered price-topic messages: msg_key, topic_partition, msg_offset,
+    publish_time, value.
 
-    JSON decoding is CPU-bound; a table stored as one large row group would
-    otherwise be parsed by a single task.  Scans that already have enough
-    splits (any large table) are returned unchanged, so no shuffle is added
-    where the data is big.
+    Decoding takes most of the time, and a file with one row group is read by
+    one task.  For such files, set DECODE_PARTITIONS in the session; without
+    it, which is the default, tasks follow the files and nothing is shuffled.
     """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    messages = read_table(spark, folder, "price_messages")
+    partitions = spark.conf.get(DECODE_PARTITIONS, None)
+    return messages.repartition(int(partitions)) if partitions else messages

@@ -142,9 +142,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         bits = F.shiftrightunsigned("fingerprint", i * section).bitwiseAND(F.lit((1 << section) - 1))
         cell = cell * 32 + F.bit_count(bits)
     near = _near_cells(radius)
-    tiles = (firsts.where("first_id is not null").select(cell.cast("int").alias("cell"), "fingerprint", "first_id")
-             .repartitionByRange("cell", "fingerprint").sortWithinPartitions("cell")
-             .mapInArrow(lambda b: _tiles(b, near), "cell int, first long, bits binary, ids binary, others array<int>"))
+    # Both sides of the pairing must see the same tiles, so these are stored first.
+    tiles = reliable_checkpoint(firsts.where("first_id is not null").select(cell.cast("int").alias("cell"), "fingerprint", "first_id")
+                                .repartitionByRange("cell", "fingerprint").sortWithinPartitions("cell", "fingerprint")
+                                .mapInArrow(lambda b: _tiles(b, near), "cell int, first long, bits binary, ids binary, others array<int>"))
     a = tiles.select(F.col("cell").alias("cell_a"), F.col("first").alias("first_a"), F.col("bits").alias("bits_a"),
                      F.col("ids").alias("ids_a"), F.explode("others").alias("cell"))
     pairs = (a.join(tiles.drop("others"), "cell")

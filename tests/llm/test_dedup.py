@@ -64,15 +64,19 @@ def _fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("radius", [0, 2, 9])
-def test_near_copies(spark, radius):
+@pytest.mark.parametrize("radius, batch", [(0, 10_000), (2, 10_000), (9, 10_000), (2, 3), (9, 3)])
+def test_near_copies(spark, radius, batch):
     bits = {i: _fingerprint(text) for i, text, *_ in corpus.rows()}
     group = {i: i for i in bits}
     changed = True
     while changed:
         new = {i: min(group[j] for j in bits if (bits[i] ^ bits[j]).bit_count() <= radius) for i in bits}
         changed, group = new != group, new
-    got = near_duplicate_groups(corpus.frame(spark), radius=radius).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)  # small batches cut cells into several tiles
+    try:
+        got = near_duplicate_groups(corpus.frame(spark), radius=radius).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == {i: (bits[i], group[i]) for i in bits}
 
 

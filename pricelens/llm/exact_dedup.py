@@ -105,5 +105,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     listed = reliable_checkpoint(rows.mapInArrow(list_chunks, f"id {kind}, recipe array<long>, text_sha256 string"))
     groups = listed.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return listed.join(groups, "recipe").select(
+    # A hash beside the recipe makes the join deal out the groups anew, and Spark can then split a hot one.
+    mark = F.xxhash64("recipe").alias("mark")
+    return listed.select("*", mark).join(groups.select("*", mark), ["mark", "recipe"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

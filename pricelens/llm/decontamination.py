@@ -64,7 +64,8 @@ class WindowSearch:
             blocks = self._blocks(hashes, at)
             shift = self.shift[(blocks & self.mask).astype(np.int64)]
             ending = np.flatnonzero(shift == 0)
-            for i in ending[np.isin(blocks[ending], self.suffixes)].tolist():
+            place = np.searchsorted(self.suffixes, blocks[ending])
+            for i in ending[self.suffixes[np.minimum(place, len(self.suffixes) - 1)] == blocks[ending]].tolist():
                 first = int(at[i]) - self.length + 1
                 text = words[first:first + self.length]
                 for window, items in self.buckets[int(blocks[i])]:

@@ -26,4 +26,5 @@ BEHAVIOR_KEY_PREFIX = "UB-"
 # Table column limits of the relational target tables (characters).
 USERS_LIMITS = {"username": 50, "password": 255, "email": 100}
 PRODUCTS_LIMITS = {"product_id": 255, "product_name": 255, "category": 100}
+COMPETITORS_LIMITS = {"competitor_name": 255, "competitor_url": 255}
 HISTORY_LIMITS = {"product_id": 255, "url": 255, "currency": 3}

@@ -57,6 +57,32 @@ def users_load(signups: DataFrame):
     return accepted, rejected
 
 
+def competitors_load(competitors: DataFrame, load_time=None):
+    """(accepted, rejected) for the competitors table: a key, unique names and
+    urls, and a weight that fits decimal(3,2).
+
+    All rows that share a unique value are rejected.  Only a missing column is
+    filled with its default (weight 1, load time); an explicit null stays null.
+    """
+    stamp = F.current_timestamp() if load_time is None else F.lit(load_time)
+    rows = competitors
+    for name, default in (("importance_weight", F.lit(1)), ("created_at", stamp.cast("timestamp_ntz"))):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, default)
+    columns = ["competitor_id", "competitor_name", "competitor_url", "importance_weight", "created_at"]
+    for c in columns[:3]:
+        rows = rows.join(_shared(competitors, c), c, "left")
+    weight = F.col("importance_weight").try_cast("decimal(3,2)")
+    checks = [("not_null", c, F.col(c).isNull()) for c in columns[:3]]
+    checks += [("length", c, F.length(c) > n) for c, n in config.COMPETITORS_LIMITS.items()]
+    checks += [("duplicate_key", "competitor_id", F.coalesce("_shared_competitor_id", F.lit(False)))]
+    checks += [("unique", c, F.coalesce(f"_shared_{c}", F.lit(False))) for c in columns[1:3]]
+    checks += [("size", "importance_weight", F.col("importance_weight").isNotNull() & weight.isNull())]
+    v = rows.select(*columns, _violations(checks).alias("violations"))
+    accepted = v.where(F.size("violations") == 0).select(*columns[:3], weight.alias("importance_weight"), "created_at")
+    return accepted, v.where(F.size("violations") > 0)
+
+
 def products_load(catalog: DataFrame, load_time=None):
     """(accepted, rejected) for the products table.
 

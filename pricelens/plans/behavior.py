@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pricelens.operators import asof as AS
+from pricelens.operators import baskets as BK
 from pricelens.operators import behavior as BH
-from pricelens.plans.prices import cleaned
+from pricelens.operators import panel as PN
+from pricelens.plans.prices import cleaned, latest_prices
 from pricelens.session import configure
 from pricelens.sources.tables import read_table
 
@@ -66,3 +68,20 @@ def demand_vs_price_hourly(spark, folder):
 
 def purchase_price_asof(spark, folder):
     return AS.purchase_price_asof(events(spark, folder), cleaned(spark, folder))
+
+
+def product_daily_panel(spark, folder, first_day: str = "2025-03-01", last_day: str = "2025-03-30"):
+    return PN.product_daily_panel(read_table(spark, folder, "product_catalog"), cleaned(spark, folder),
+                                  events(spark, folder), first_day, last_day)
+
+
+def market_price_elasticity(spark, folder):
+    return PN.market_price_elasticity(cleaned(spark, folder), events(spark, folder))
+
+
+def abandoned_carts(spark, folder):
+    return BK.abandoned_carts(events(spark, folder), latest_prices(spark, folder))
+
+
+def bought_together(spark, folder):
+    return BK.bought_together(events(spark, folder))

@@ -78,6 +78,15 @@ def products_load(spark, folder):
     return spark.read.parquet(f"{out}/products")
 
 
+def competitors_load(spark, folder):
+    """Append the competitor rows that keep the table's rules; store the others with every broken rule."""
+    accepted, rejected = CO.competitors_load(_t(spark, folder, "competitors"))
+    out = work_dir(spark, "competitors_load")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    FS.append(accepted, f"{out}/competitors")
+    return spark.read.parquet(f"{out}/competitors")
+
+
 def users_load(spark, folder):
     accepted, rejected = CO.users_load(_t(spark, folder, "user_signups"))
     out = work_dir(spark, "users_load")

@@ -155,6 +155,11 @@ def price_vs_list(spark, folder):
     return CT.price_vs_list(latest, read_table(spark, folder, "product_catalog"))
 
 
+def repricing_suggestions(spark, folder):
+    return CT.repricing_suggestions(cleaned(spark, folder), read_table(spark, folder, "competitors"),
+                                    read_table(spark, folder, "product_catalog"))
+
+
 def catalog_coverage(spark, folder):
     return CT.catalog_coverage(cleaned(spark, folder), read_table(spark, folder, "product_catalog"))
 

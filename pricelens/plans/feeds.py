@@ -35,8 +35,9 @@ def behavior_feed_publish(spark, folder, kafka_options: dict | None = None):
     return back.select("key", F.from_json("value", BEHAVIOR_JSON).alias("v")).select("key", "v.*")
 
 
-def price_feed_publish_to_topic(spark, folder, kafka_options: dict | None = None):
-    """Publish decoded observations to the price topic; returns the messages."""
+def price_feed_publish(spark, folder, kafka_options: dict | None = None):
+    """Publish each decoded observation once to the price topic; returns the
+    messages with the partition and offset that they came from."""
     msgs = MS.encode_price_messages(decoded(spark, folder))
     out = work_dir(spark, "price_topic")
     write_messages(msgs, "competitor_prices_topic", kafka_options, folder=out)

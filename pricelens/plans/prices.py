@@ -181,11 +181,6 @@ def feed_quality_daily(spark, folder):
     return QL.feed_quality_daily(messages(spark, folder))
 
 
-def price_feed_publish(spark, folder):
-    """Encoded messages for the price topic (written by ``sinks.topic``)."""
-    return MS.encode_price_messages(decoded(spark, folder))
-
-
 def late_price_rows(spark, folder):
     """Cleaned rows that arrived after their hourly window closed (5-second
     watermark over arrival order)."""

@@ -103,12 +103,16 @@ def user_identity_groups(spark, folder):
     return identity_groups(_t(spark, folder, "user_signups"))
 
 
-def price_history_load(spark, folder):
+def price_history_load(spark, folder, target=None):
+    """Append the accepted observations to the table in ``target`` (a new
+    folder unless given) and store the rejected ones with every broken rule.
+    Ids go on from the highest of the stored history and the target."""
+    out = target or work_dir(spark, "price_history_load")
+    ids = _t(spark, folder, "price_history").select("id")
+    if FS.exists(spark, f"{out}/price_history"):
+        ids = ids.unionByName(spark.read.parquet(f"{out}/price_history").select("id"))
     accepted, rejected = CO.price_history_load(
-        cleaned(spark, folder), _t(spark, folder, "price_history"),
-        _t(spark, folder, "product_catalog"), _t(spark, folder, "competitors"))
-    out = work_dir(spark, "price_history_load")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+        cleaned(spark, folder), ids, _t(spark, folder, "product_catalog"), _t(spark, folder, "competitors"))
+    FS.append(rejected, f"{out}/rejected")
     FS.append(accepted, f"{out}/price_history")
     return spark.read.parquet(f"{out}/price_history")
-

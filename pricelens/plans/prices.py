@@ -183,9 +183,10 @@ def feed_quality_daily(spark, folder):
 
 def late_price_rows(spark, folder):
     """Cleaned rows that arrived after their hourly window closed (5-second
-    watermark over arrival order)."""
+    watermark over arrival order).  Their number is reported to the session's
+    query listeners as the metric ``late_price_rows``."""
     from pricelens.operators.lateness import late_price_rows as late
-    return late(cleaned(spark, folder))
+    return late(cleaned(spark, folder)).observe("late_price_rows", F.count(F.lit(1)).alias("n_late"))
 
 
 def price_raw_daily_files(spark, folder):

@@ -1,6 +1,5 @@
 """Repricing, panels, elasticity, carts and competitor loads on made-up rows with known results."""
 
-import datetime as dt
 from decimal import Decimal as D
 
 import pytest
@@ -9,26 +8,7 @@ from pricelens.operators import baskets as BK
 from pricelens.operators import catalog as CT
 from pricelens.operators import contracts as CO
 from pricelens.operators import panel as PN
-
-CLEAN = ("product_code string, platform_name string, competitor_id string, price decimal(10,2), "
-         "event_timestamp timestamp, publish_time timestamp, topic_partition int, msg_offset long")
-
-
-def at(day, hour=0):
-    return dt.datetime(2025, 3, day, hour, tzinfo=dt.timezone.utc)
-
-
-def clean(spark, rows):
-    """Rows of (product, platform, competitor, price, time), delivered in this order."""
-    return spark.createDataFrame([(p, f, c, D(x), t, at(1), 0, i) for i, (p, f, c, x, t) in enumerate(rows)], CLEAN)
-
-
-def events(spark, rows):
-    return spark.createDataFrame(rows, "user_id string, product_id string, event_type string, event_time timestamp")
-
-
-def catalog(spark, rows):
-    return spark.createDataFrame(rows, "product_id string, base_price double")
+from tests.helpers import at, catalog, clean, events
 
 
 def test_suggested_price_weighs_latest_prices(spark):

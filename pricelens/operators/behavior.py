@@ -114,39 +114,40 @@ def heavy_shoppers_daily(events: DataFrame, factor: float = 5.0) -> DataFrame:
     return days.where(F.col("n_events") >= mean * F.lit(float(factor)))
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
     """Sessions per shopper: a new session starts when the gap to the previous
     event exceeds ``gap_minutes`` (an equal gap continues it).
 
     Scales past a robot shopper with a large share of all rows: the ordered
-    scan runs per (shopper, day); only a small per-(shopper, day) table (first
-    and last event, latest session start) carries state across days.
+    scan runs per shopper and ``bucket`` of time; only a small table with a row
+    for each of these (first and last event, latest session start) carries
+    state across buckets.
     """
     gap = gap_minutes * 60
     ev = events.select("user_id", "event_time", "product_id", "event_type",
-                       F.to_date("event_time").alias("_day"))
-    wb = Window.partitionBy("user_id", "_day").orderBy("event_time")
+                       F.date_trunc(bucket, "event_time").alias("_bucket"))
+    wb = Window.partitionBy("user_id", "_bucket").orderBy("event_time")
     secs = F.unix_seconds
     ev = ev.withColumn("_local_prev", F.lag("event_time").over(wb))
     local_start = (F.col("_local_prev").isNotNull()
                    & ((secs(F.col("event_time")) - secs(F.col("_local_prev"))) > gap))
 
-    days = ev.groupBy("user_id", "_day").agg(
+    buckets = ev.groupBy("user_id", "_bucket").agg(
         F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
         F.max(F.when(local_start, F.col("event_time"))).alias("_local_max_start"))
-    wd = Window.partitionBy("user_id").orderBy("_day")
-    prev_last = F.lag("_last").over(wd)
-    days = days.withColumn(
+    wk = Window.partitionBy("user_id").orderBy("_bucket")
+    prev_last = F.lag("_last").over(wk)
+    buckets = buckets.withColumn(
         "_first_starts",
         prev_last.isNull() | ((secs(F.col("_first")) - secs(prev_last)) > gap))
-    days = days.withColumn(
-        "_day_max_start",
+    buckets = buckets.withColumn(
+        "_bucket_max_start",
         F.greatest("_local_max_start", F.when(F.col("_first_starts"), F.col("_first"))))
-    days = days.withColumn(
+    buckets = buckets.withColumn(
         "_carried_start",
-        F.max("_day_max_start").over(wd.rowsBetween(Window.unboundedPreceding, -1)))
+        F.max("_bucket_max_start").over(wk.rowsBetween(Window.unboundedPreceding, -1)))
 
-    j = ev.join(days.select("user_id", "_day", "_first_starts", "_carried_start"), ["user_id", "_day"])
+    j = ev.join(buckets.select("user_id", "_bucket", "_first_starts", "_carried_start"), ["user_id", "_bucket"])
     is_start = F.when(F.col("_local_prev").isNull(), F.col("_first_starts")).otherwise(local_start)
     j = j.withColumn("_start_time", F.when(is_start, F.col("event_time")))
     running = F.max("_start_time").over(wb.rangeBetween(Window.unboundedPreceding, 0))

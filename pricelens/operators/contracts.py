@@ -11,6 +11,7 @@ from pricelens import config
 from pricelens.operators.catalog import competitor_ref
 from pricelens.operators.dims import checked_broadcast
 from pricelens.operators.ids import assign_ids
+from pricelens.session import reliable_checkpoint
 from pricelens.operators.messages import MESSAGE_ORDER
 
 
@@ -130,7 +131,8 @@ def history_candidates(clean: DataFrame) -> DataFrame:
 
 def price_history_load(clean: DataFrame, history: DataFrame, catalog: DataFrame, competitors: DataFrame):
     """(accepted, rejected).  Accepted candidates get ids after the current
-    maximum, in order of event time (nulls first) then message order."""
+    maximum, in order of event time (nulls first) then message order.  The
+    checked candidates are stored once, so the feed is decoded once for both."""
     cand = history_candidates(clean)
     products = catalog.select("product_id").distinct().withColumn("_hp", F.lit(True))
     comp = competitors.select("competitor_id").distinct().withColumn("_hc", F.lit(True))
@@ -139,7 +141,7 @@ def price_history_load(clean: DataFrame, history: DataFrame, catalog: DataFrame,
     checks += [("length", c, F.length(c) > n) for c, n in config.HISTORY_LIMITS.items()]
     checks += [("product_fk", "product_id", F.col("product_id").isNotNull() & F.col("_hp").isNull()),
                ("competitor_fk", "competitor_id", F.col("competitor_id").isNotNull() & F.col("_hc").isNull())]
-    v = rows.withColumn("violations", _violations(checks)).drop("_hp", "_hc")
+    v = reliable_checkpoint(rows.withColumn("violations", _violations(checks)).drop("_hp", "_hc"))
     good = v.where(F.size("violations") == 0).drop("violations")
     top = F.coalesce(history.select(F.max("id")).scalar(), F.lit(0))
     order = [F.col("event_timestamp").asc_nulls_first(), *[F.col(c).asc() for c in MESSAGE_ORDER]]

@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` puts every row of a key in one
 task; a product holding a third of the feed would then run on one core.  Here
-each key is cut into time buckets (days by default): the scan runs per
+each key is cut into time buckets (such as hours): the scan runs per
 (key, bucket) and only the last row of each bucket is carried to the next one
 through a small table with one row per (key, bucket).
 """
@@ -18,7 +18,7 @@ def previous_row(df: DataFrame, keys, bucket: str, order, carry) -> DataFrame:
     previous row of the same key in ``order`` (null for a key's first row).
 
     ``bucket`` must be a column that is non-decreasing along ``order`` within a
-    key (such as the day of the ordering time).
+    key (such as the hour of the ordering time).
     """
     keys, order, carry = list(keys), list(order), list(carry)
     part = keys + [bucket]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.messages import MESSAGE_ORDER
 from pricelens.operators.sequence import previous_row
+from pricelens.session import reliable_checkpoint
 
 # Origin of the trend time axis, in days.
 TREND_ORIGIN = "2025-03-01 00:00:00"
@@ -16,20 +17,21 @@ def _timed(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("event_timestamp").isNotNull())
 
 
-def price_changes(clean: DataFrame) -> DataFrame:
+def price_changes(clean: DataFrame, bucket: str = "hour") -> DataFrame:
     """Every change of price between consecutive observations of a product on
     a platform, ordered by event time then message order.
 
     Repeats of (product, platform, time, price) are dropped first, keeping the
-    earliest message.  The scan is bucketed by event day (see ``sequence``).
+    earliest message.  What remains is stored once, and scanned per ``bucket``
+    of event time (see ``sequence``).
     """
     keys = ["product_code", "platform_name"]
     first = F.min_by(F.struct("topic_partition", "msg_offset", "publish_time"),
                      F.struct(*MESSAGE_ORDER))
-    distinct = (_timed(clean).groupBy(*keys, "event_timestamp", "price").agg(first.alias("_m"))
-                .select(*keys, "event_timestamp", "price", "_m.*")
-                .withColumn("_day", F.to_date("event_timestamp")))
-    seq = previous_row(distinct, keys, "_day",
+    distinct = reliable_checkpoint(
+        _timed(clean).groupBy(*keys, "event_timestamp", "price").agg(first.alias("_m"))
+        .select(*keys, "event_timestamp", "price", "_m.*", F.date_trunc(bucket, "event_timestamp").alias("_bucket")))
+    seq = previous_row(distinct, keys, "_bucket",
                        ["event_timestamp", *MESSAGE_ORDER], ["price", "event_timestamp"])
     return (seq.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
             .select("topic_partition", "msg_offset", *keys, "event_timestamp",

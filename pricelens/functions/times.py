@@ -24,11 +24,6 @@ def epoch_to_timestamp(epoch: Column, unit: str = "s") -> Column:
     raise ValueError(f"unknown epoch unit {unit!r}")
 
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar date of a timestamp (the session time zone is UTC)."""
-    return F.to_date(ts)
-
-
 def parse_iso_seconds(text: Column) -> Column:
     """Zoneless ISO-8601 text read as UTC, floored to epoch seconds.
 

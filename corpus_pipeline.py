@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all documents that the stages before it have kept, and its
-result is stored before the next one begins.
+result is stored before the next one begins.  The first stage numbers the rows,
+so that rows with equal ids or none can be told apart.
 """
 
 from __future__ import annotations
@@ -19,22 +20,32 @@ from pricelens.llm.simhash import near_duplicate_groups
 from pricelens.session import work_dir
 from pricelens.sources.tables import read_table
 
+#: The column with the row numbers.
+ROW = "_row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no language."""
+    """Drop documents whose text has no language, and number the rows."""
     found = docs.withColumn("_found", predict_language(docs, F.col("text")))
-    return found.where(F.col("_found.lang") != UNDETERMINED).select(*docs.columns)
+    return found.where(F.col("_found.lang") != UNDETERMINED).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+
+
+def _keep_firsts(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of each group of rows, keep the one with the smallest id, and of equal ids
+    the smallest row number; rows without an id come last."""
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    firsts = docs.select("doc_id", ROW).join(groups.select(ROW, group), ROW).groupBy(group).agg(F.min(place).alias("first"))
+    return docs.join(firsts.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the first."""
-    return docs.join(deduplicate(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _keep_firsts(docs, deduplicate(docs, ROW), "keep_id")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-copies, keep the first."""
-    first = near_duplicate_groups(docs, shingle=3, radius=2).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _keep_firsts(docs, near_duplicate_groups(docs, ROW, shingle=3, radius=2), "component_id")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ PREDICTION = "struct<lang: string, score: double>"
 UNDETERMINED = "und"
 
 _LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+_BEFORE_LETTERS = r"\A[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Texts are parsed in pieces of so many bytes; a piece begins a new phrase.
 _PIECE, _AT_ONCE = 256, 2 << 20
 
@@ -129,17 +130,29 @@ class CrossParser:
 
 
 def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, sample_bytes: int) -> dict[str, bytes]:
-    """Up to ``sample_bytes`` letters of labelled text per language, from documents
-    drawn by a hash of their id, so that the same table gives the same sample."""
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("draw"))
-    sizes = rows.groupBy("lang").agg(F.sum(F.least(F.length("text"), F.lit(sample_bytes)))).collect()
+    """Up to ``sample_bytes`` letters of labelled text per language.
+
+    Texts are drawn by rising hash of id and text, so that the same table gives
+    the same sample.  Rows that repeat both are drawn once.  Sizes are summed by
+    the hash's bit length, and each language takes the shortest hashes that
+    suffice: at least one text, and no more than a few samples' worth.
+    """
+    text = F.regexp_replace(F.col(text_col).cast("string"), _BEFORE_LETTERS, "")
+    draw = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col).cast("string")).bitwiseAND(F.lit(2**63 - 1))
+    rows = (labelled.select(F.col(lang_col).alias("lang"), F.substring(text, 1, sample_bytes).alias("text"), draw.alias("draw"))
+            .where("lang is not null and text != ''"))
+    sizes = (rows.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size"))
+             .groupBy("lang", F.length(F.bin("draw")).alias("bits")).agg(F.sum("size")).collect())  # 63 rows per language at most
+    drawn: dict[str, int] = {}
+    most: dict[str, int] = {}
+    for lang, bits, size in sorted(sizes):
+        if drawn.get(lang, 0) < 4 * sample_bytes:  # not all characters are letters
+            drawn[lang], most[lang] = drawn.get(lang, 0) + size, 2**bits - 1
     chosen = F.lit(False)
-    for lang, size in sizes:
-        most = int(min(1, 4 * sample_bytes / max(1, size)) * 2**63)
-        chosen |= (F.col("lang") == lang) & (F.col("draw").bitwiseAND(F.lit(2**63 - 1)) <= min(most, 2**63 - 1))
+    for lang, last in most.items():
+        chosen |= (F.col("lang") == lang) & (F.col("draw") <= last)
     samples: dict[str, bytes] = {}
-    for lang, text, _ in sorted(rows.where(chosen).withColumn("text", F.substring("text", 1, sample_bytes)).collect(), key=lambda r: (r.draw, r.text)):
+    for lang, _, text in sorted(rows.where(chosen).groupBy("lang", "draw").agg(F.min("text")).collect()):
         if len(samples.setdefault(lang, b"")) < sample_bytes:
             samples[lang] = (samples[lang] + b" " + letters(text))[:sample_bytes]
     return {lang: text for lang, text in samples.items() if text.strip()}

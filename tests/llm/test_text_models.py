@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm.language_id import CrossParser, letters, predict_language
+from pricelens.llm.language_id import CrossParser, letters, predict_language, sample_languages
 from pricelens.llm.language_model import learn_weights, score_texts
 from pricelens.llm.packing import pack_documents, plan
 from pricelens.llm.tokens import TokenIds
@@ -58,6 +58,18 @@ def test_languages(spark):
     assert letters("Ab, É1\n ") == "ab é".encode()
 
 
+def test_every_language_is_sampled(spark):
+    # long texts, of which few are needed, and many rows without an id
+    found = [(i, f"{lang} {i} " + lang * 400, lang) for lang in map(chr, range(97, 123)) for i in range(30)]
+    found += [(None, f"é {i} " + "é" * 40, "é") for i in range(300)] + [(None, "ß" * 40, "ß")] * 300 + [(1, "1 " * 400 + "ö", "ö")]
+    docs = spark.createDataFrame(found, "doc_id long, text string, lang string")
+    samples = sample_languages(docs, "doc_id", "text", "lang", 100)
+    assert samples.keys() == {lang for _, _, lang in found}
+    assert all(set(text.decode("utf-8", "ignore")) <= {lang, " "} for lang, text in samples.items())
+    assert {len(text) for lang, text in samples.items() if lang not in "ßö"} == {100}
+    assert sample_languages(docs.repartition(7), "doc_id", "text", "lang", 100) == samples
+
+
 def test_text_scores(spark):
     docs = {i: (t or "").encode().lower().split() + [None] for i, t, *_ in corpus.rows()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in docs}

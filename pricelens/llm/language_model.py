@@ -147,7 +147,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     train_tokens, base_score (sum of log10 of add-one word frequencies) and score
     (the model's log10 probability of the text).  Other columns are ignored.
     """
-    texts, buckets = shards.pack_documents(docs, id_col, text_col)
+    texts, buckets, _ = shards.pack_documents(docs, id_col, text_col)
     by_shard = texts.groupBy("shard")
 
     def ask(shard: pa.Table) -> pa.Table:

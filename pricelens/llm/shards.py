@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -44,32 +45,31 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """Rows (shard, ids, lengths, texts) and the number of key buckets to use.
+def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int, int]:
+    """Rows (shard, ids, lengths, texts), the number of key buckets to use, and
+    how many of the first shards hold the rows without an id.
 
-    Shards are ranges of ids in rising order, with about equally many documents;
-    their text size is a thousandth of the corpus, 4 MB at least and 64 MB at
-    most, but there are 16 shards at least.  Ids must be whole numbers; a null id counts as the smallest, a null
-    text as empty.
+    The other shards are ranges of ids in rising order, with about equally much
+    text: a thousandth of the corpus, 4 MB at least and 64 MB at most, but there
+    are 16 such shards at least.  Only the text of a single id is never divided.
+    Rows without an id are dealt by a hash of their text.  Ids must be whole
+    numbers; a null text is empty.
     """
-    size, cuts = docs.agg(
-        F.coalesce(F.sum(F.octet_length(F.col(text_col))), F.lit(0)),
-        F.percentile_approx(F.col(id_col).cast("long"), [i / 4096 for i in range(1, 4096)], 40_000)).first()
-    shards = max(LEAST_SHARDS, math.ceil(size / min(MAX_SHARD, max(MIN_SHARD, size / AIM_SHARDS))))
-    cuts = cuts or []
-    split = 1 + shards // 4096  # more shards than cuts: the ids between two cuts are split evenly
-    if split == 1:
-        cuts = [cuts[i * len(cuts) // shards] for i in range(1, shards)] if cuts else []
-    cuts = sorted(set(cuts))
-
-    def shard_of(doc_id: int | None) -> int:
-        if doc_id is None:
-            return 0
-        at = bisect.bisect_right(cuts, doc_id)
-        if split == 1 or not 0 < at < len(cuts):
-            return at * split
-        low, high = cuts[at - 1], cuts[at]
-        return at * split + (doc_id - low) * split // (high - low)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    sizes = rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    total, size, known = sizes.agg(*(F.coalesce(x, F.lit(0)) for x in (
+        F.sum("size"), F.sum(F.when(F.col("id").isNotNull(), F.col("size"))), F.count("id")))).first()
+    aim = min(MAX_SHARD * 2 // 3, max(MIN_SHARD, total / AIM_SHARDS))  # cuts are up to 1.4 times off
+    nulls, ranges = math.ceil((total - size) / aim), max(LEAST_SHARDS, math.ceil(size / aim))
+    # Each id counts once for every quarter of the mean size, so that quantiles of ids divide the text.
+    unit = max(1, size // max(1, 4 * known))
+    cuts = (sizes.where("id is not null").select("id", F.explode(F.sequence(F.lit(0), F.expr(f"size div {unit}"))))
+            .agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], max(40_000, 20 * ranges))).first()[0])
+    cuts = sorted(set(cuts or []))
+    nulls = nulls or int(sizes.where("id is null").limit(1).count() > 0)
+
+    def shard_of(doc_id: int | None, text: bytes) -> int:
+        return zlib.crc32(text) % nulls if doc_id is None else nulls + bisect.bisect_left(cuts, doc_id)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
             ids = batch.column(0).to_pylist()
             texts = batch.column(1).cast(pa.binary())
             for i, doc_id in enumerate(ids):
-                groups[shard_of(doc_id)].append(i)
+                groups[shard_of(doc_id, (texts[i].as_py() or b"") if doc_id is None else b"")].append(i)
             for shard, rows in groups.items():
                 own = [texts[i].as_py() or b"" for i in rows]
                 yield pa.RecordBatch.from_pydict({
@@ -89,9 +89,8 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
 
     schema = pa.schema([("shard", pa.int32()), ("ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("texts", pa.binary())])
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    buckets = 1 << max(0, math.ceil(math.log2(shards)) - 1)
-    return rows.mapInArrow(packed, "shard int, ids array<long>, lengths array<long>, texts binary"), buckets
+    buckets = 1 << max(0, math.ceil(math.log2(nulls + ranges)) - 1)
+    return rows.mapInArrow(packed, "shard int, ids array<long>, lengths array<long>, texts binary"), buckets, nulls
 
 
 def documents(shard: pa.Table) -> Iterator[tuple[int | None, bytes]]:

@@ -87,9 +87,9 @@ def _ask(length: int, before: int | None, window: int, buckets: int):
     return (lambda shard: ask(shard)) if before is None else ask
 
 
-def _resolve(earlier: bool):
+def _resolve(earlier: bool, nulls: int):
     """Each shard's keys that a shard before it has (``earlier``), or that two
-    documents anywhere have."""
+    documents anywhere have.  Nothing is before the first ``nulls`` shards."""
     def resolve(bucket: pa.Table) -> pa.Table:
         rows = sorted(zip(bucket["shard"].to_pylist(), bucket["keys"].to_pylist(), bucket["extra"].to_pylist(), strict=True))
         keys = [shards.unpack_sorted(k) for _, k, _ in rows]
@@ -98,7 +98,9 @@ def _resolve(earlier: bool):
         same = every[order][1:] == every[order][:-1]
         found = np.zeros(len(every), bool)
         found[order[1:]] = same
-        if not earlier:
+        if earlier:
+            found[:sum(len(k) for (shard, _, _), k in zip(rows, keys, strict=True) if shard < nulls)] = False
+        else:
             found[order[:-1]] |= same
             found |= np.concatenate([shards.unpack(x, np.uint8) for _, _, x in rows]).astype(bool)
         number, at, out = bucket["bucket"][0].as_py(), 0, []
@@ -152,13 +154,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A null text has no words; rows with equal ids count as one document, and a
     null id as the smallest.  Other columns are ignored.
     """
-    texts, buckets = shards.pack_documents(docs, id_col, text_col)
+    texts, buckets, nulls = shards.pack_documents(docs, id_col, text_col)
     by_shard, answers, before = texts.groupBy("shard"), None, None
     for length in run_lengths(window):
         ask = _ask(length, before, window, buckets)
         asked = (by_shard.applyInArrow(ask, shards.REQUESTS) if before is None
                  else by_shard.cogroup(answers.groupBy("shard")).applyInArrow(ask, shards.REQUESTS))
-        answers = asked.groupBy("bucket").applyInArrow(_resolve(length == window), shards.ANSWERS)
+        answers = asked.groupBy("bucket").applyInArrow(_resolve(length == window, nulls), shards.ANSWERS)
         before = length
     return (by_shard.cogroup(answers.groupBy("shard")).applyInArrow(_cut(window), f"id long, {RESULT}")
             .withColumnRenamed("id", id_col))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from pricelens.llm import shards
 from pricelens.llm.exact_dedup import chunks, deduplicate
 from pricelens.llm.simhash import near_duplicate_groups
 from pricelens.llm.substring_dedup import remove_repeated_passages, run_lengths
@@ -53,6 +54,31 @@ def test_repeated_passages(spark, window):
     assert got == want and any(n for _, _, n in want.values())
 
 
+def test_shards_have_equal_text(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MIN_SHARD", 6_000)
+    monkeypatch.setattr(shards, "MAX_SHARD", 9_000)
+    found = [(i, f"{i:050}" * (50 if 700 <= i < 720 else 1)) for i in range(2000)] + [(None, f"{i:050}") for i in range(1000)]
+    docs = spark.createDataFrame(found, "doc_id long, text string").repartition(5)
+    rows, _, nulls = shards.pack_documents(docs, "doc_id", "text")
+    sizes, ids = {}, {}
+    for r in rows.collect():
+        sizes[r.shard] = sizes.get(r.shard, 0) + sum(r.lengths)
+        ids.setdefault(r.shard, set()).update(r.ids)
+    assert max(sizes.values()) <= 9_000 + 2_500 and sum(sizes.values()) == sum(len(t) for _, t in found)
+    assert nulls > 5 and all(ids[i] == {None} for i in range(nulls))
+    ranges = [(min(ids[i]), max(ids[i])) for i in sorted(ids) if i >= nulls]
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
+def test_passages_of_rows_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MIN_SHARD", 500)
+    shared = " ".join(f"w{i}" for i in range(20))
+    found = [(None, f"{shared} n{i}") for i in range(60)] + [(i, f"{shared} d{i}") for i in range(-3, 30)]
+    docs = spark.createDataFrame(found, "doc_id long, text string").repartition(5)
+    got = sorted((r.doc_id is None, r.kept_text, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got == sorted((i is None, t, 0) if i is None else (False, t.split()[-1], 20) for i, t in found)
+
+
 def test_run_lengths_double():
     assert run_lengths(13) == [7, 13] and run_lengths(50) == [7, 13, 25, 50] and run_lengths(4) == [4]
 

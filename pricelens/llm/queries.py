@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (decontamination, exact_dedup, language_id, language_model, packing, secret_scan, simhash,
-                           substring_dedup, url_filter, warc)
+from pricelens.llm import (conversations, decontamination, exact_dedup, language_id, language_model, lexical_search, packing,
+                           repeated_lines, secret_scan, simhash, substring_dedup, url_filter, warc)
 from pricelens.session import work_dir
 from pricelens.sources.tables import read_table
 
@@ -96,3 +96,26 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).cast("long")
     return warc.read_archives(spark, archives, payloads=False).where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def repaired_transcripts(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired transcript for each of
+    ``ids`` (conv_id), those without any turn in ``rows`` included."""
+    report, turns = conversations.repair_conversations(rows)
+    known = ids.select("conv_id").distinct()
+    for table in (report, conversations.transcript_digests(turns)):
+        known = known.alias("a").join(table.alias("b"), F.expr("a.conv_id <=> b.conv_id"), "left").drop(F.col("b.conv_id"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return known.select("conv_id", *map(count, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+                        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document shares with others and loses, and a digest of the rest."""
+    found = repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -39,10 +39,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keys = _stored(lines.where(F.length("line") >= least_length).select("id", "same", "place", "line"), key=line_key(F.col("line")))
     marks = keys.where(F.length("key") >= least_length).select(
         "id", "same", "place", F.substring(F.unhex(F.sha2("key", 256)), 1, 16).alias("mark"))
+    # A second join key makes the join deal out the marks anew, and Spark can then split a very common one.
+    part = F.hash("mark").alias("part")
 
     repeated = (marks.select("mark", "id").distinct().groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
-                .where(F.col("n") >= least_documents).select("mark", "last"))
-    drops = (marks.join(repeated, "mark").where(~F.col("id").eqNullSafe(F.col("last")))
+                .where(F.col("n") >= least_documents).select("mark", part, "last"))
+    drops = (marks.select("*", part).join(repeated, ["part", "mark"]).where(~F.col("id").eqNullSafe(F.col("last")))
              .groupBy("id", "same").agg(F.collect_set("place").alias("drop")))
 
     found = rows.alias("r").join(drops.alias("d"), F.col("r.id").eqNullSafe(F.col("d.id")) & (F.col("r.same") == F.col("d.same")), "left")

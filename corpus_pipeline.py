@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.decontamination import find_passages
 from pricelens.llm.exact_dedup import deduplicate
-from pricelens.llm.language_id import UNDETERMINED, predict_language
+from pricelens.llm.language_id import predict_language
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.simhash import near_duplicate_groups
 from pricelens.session import work_dir
@@ -24,10 +24,15 @@ from pricelens.sources.tables import read_table
 ROW = "_row"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no language, and number the rows."""
+#: Languages that training texts may have, as named in the documents' labels.
+LANGUAGES = ("en",)
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+    """Drop documents whose text is not in one of ``languages``, whatever their
+    label says, and number the rows.  Texts without a letter have no language."""
     found = docs.withColumn("_found", predict_language(docs, F.col("text")))
-    return found.where(F.col("_found.lang") != UNDETERMINED).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    return found.where(F.col("_found.lang").isin(*languages)).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def _keep_firsts(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
@@ -60,7 +65,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("exact copies", keep_first_copies),
     ("near copies", keep_one_near_copy),
     ("benchmark leaks", keep_uncontaminated),

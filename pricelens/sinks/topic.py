@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 
 
 def write_messages(messages: DataFrame, topic: str, kafka_options: dict | None = None,
-                   folder: str | None = None) -> None:
+                   folder: str | None = None, batch_id: int | None = None) -> None:
     """Publish (key, value) rows once.  With ``kafka_options`` (at least
     ``kafka.bootstrap.servers``) they go to Kafka topic ``topic``; otherwise
-    they are appended to ``folder/topic``.  An empty input writes nothing."""
+    they are appended to ``folder/topic``.  With a ``batch_id``, a batch that is
+    published again replaces its rows in the folder; Kafka gets them twice.  An
+    empty input publishes nothing."""
     out = messages.select("key", "value")
     if kafka_options:
         (out.write.format("kafka").options(**kafka_options).option("topic", topic).save())
+    elif folder and batch_id is not None:
+        out.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{topic}/batch_id={batch_id}")
     elif folder:
         out.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
     else:

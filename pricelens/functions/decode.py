@@ -16,10 +16,12 @@ _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_price_json(value: Column) -> Column:
-    """Struct of ``v`` with one VARIANT per price field, ``end`` (1 if nothing
-    follows the value) and ``_corrupt`` (set when the value is not valid JSON)."""
-    return F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')), PRICE_JSON_VARIANTS,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    """Array of the message with one VARIANT per price field, and of a mark that
+    follows it.  The mark is a digest of the message, which no message can hold
+    itself, so one with more or less than one JSON value has other elements.
+    Null when the value is not valid JSON."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit(',{"end":"'), F.md5(value), F.lit('"}]')), PRICE_JSON_VARIANTS,
+                       {"allowSingleQuotes": "false"})
 
 
 def json_type(field: Column) -> Column:
@@ -46,7 +48,7 @@ def bad_reason(value: Column, parsed: Column) -> Column:
     'null' (no value), 'empty' (empty or only blanks), 'malformed' (not one
     JSON object), 'type' (a field of the wrong JSON type); first match wins.
     """
-    types = {c: json_type(parsed["v"][c]) for c in PRICE_FIELDS}
+    types = {c: json_type(F.get(parsed, F.lit(0))[c]) for c in PRICE_FIELDS}
     type_ok = (
         (_absent(types["timestamp"]) | _is_integer(types["timestamp"]))
         & (_absent(types["competitor_price"]) | _is_number(types["competitor_price"]))
@@ -54,7 +56,7 @@ def bad_reason(value: Column, parsed: Column) -> Column:
         & (_absent(types["competitor_id"]) | (types["competitor_id"] == "STRING"))
         & (_absent(types["platform"]) | (types["platform"] == "STRING"))
     )
-    is_object = value.rlike(r"^\s*\{") & parsed.isNotNull() & parsed["_corrupt"].isNull() & (F.coalesce(parsed["end"], F.lit(0)) == 1)
+    is_object = F.coalesce(value.rlike(r"^\s*\{") & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["end"].eqNullSafe(F.md5(value)), F.lit(False))
     return (F.when(value.isNull(), F.lit("null"))
             .when(value.rlike(r"^\s*$"), F.lit("empty"))
             .when(~is_object, F.lit("malformed"))
@@ -65,9 +67,9 @@ def decoded_fields(parsed: Column) -> list[Column]:
     """The five typed fields of a decodable message (ts_seconds renamed); a field
     of the wrong type is null, as bad messages are decoded too."""
     return [
-        F.try_variant_get(parsed["v"]["timestamp"], "$", "bigint").alias("ts_seconds"),
-        F.try_variant_get(parsed["v"]["product_id"], "$", "string").alias("product_id"),
-        F.try_variant_get(parsed["v"]["competitor_id"], "$", "string").alias("competitor_id"),
-        F.try_variant_get(parsed["v"]["platform"], "$", "string").alias("platform"),
-        F.try_variant_get(parsed["v"]["competitor_price"], "$", "double").alias("competitor_price"),
+        F.try_variant_get(F.get(parsed, F.lit(0))["timestamp"], "$", "bigint").alias("ts_seconds"),
+        F.try_variant_get(F.get(parsed, F.lit(0))["product_id"], "$", "string").alias("product_id"),
+        F.try_variant_get(F.get(parsed, F.lit(0))["competitor_id"], "$", "string").alias("competitor_id"),
+        F.try_variant_get(F.get(parsed, F.lit(0))["platform"], "$", "string").alias("platform"),
+        F.try_variant_get(F.get(parsed, F.lit(0))["competitor_price"], "$", "double").alias("competitor_price"),
     ]

@@ -38,6 +38,16 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     return bad.select("topic_partition", "msg_offset", "msg_key", "value", "reason")
 
 
+def set_bad_messages_aside(messages: DataFrame, folder: str) -> DataFrame:
+    """Decode every message once.  Bad ones are stored with their reason in
+    ``folder/bad=true``, and the decoded ones in ``folder/bad=false`` are returned."""
+    found = classify_messages(messages).withColumn("bad", F.col("reason").isNotNull())
+    raw = F.when(F.col("bad"), F.col("value")).alias("value")
+    found.select(*META, raw, "reason", *DECODED, "bad").write.partitionBy("bad").parquet(folder)
+    stored = messages.sparkSession.read.schema(found.schema).parquet(folder).where("not bad")
+    return stored.select("topic_partition", "msg_offset", "msg_key", "publish_time", *DECODED)
+
+
 def order_struct(prefix: str = "") -> Column:
     """Struct that sorts rows in message order."""
     return F.struct(*[F.col(prefix + c).alias(c) for c in MESSAGE_ORDER])

@@ -15,7 +15,7 @@ from pricelens.operators import quality as QL
 from pricelens.operators import sketches as SK
 from pricelens.operators import stats as ST
 from pricelens.operators import trends as TR
-from pricelens.session import configure
+from pricelens.session import configure, work_dir
 from pricelens.sources.tables import price_messages, read_table
 
 CLEAN_COLUMNS = ("topic_partition", "msg_offset", "event_timestamp", "product_code", "price",
@@ -37,7 +37,8 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_message_decode(spark, folder):
-    return decoded(spark, folder)
+    """Decoded messages; the bad ones are left in the run's work folder."""
+    return MS.set_bad_messages_aside(messages(spark, folder), work_dir(spark, "price_messages"))
 
 
 def bad_price_messages(spark, folder):

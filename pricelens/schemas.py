@@ -15,8 +15,8 @@ MESSAGE = T.StructType([
 PRICE_FIELDS = ("timestamp", "product_id", "competitor_id", "platform", "competitor_price")
 
 # Decoding schema: every field as VARIANT so that its JSON type can be checked.
-# The message is wrapped as {"v": message, "end": 1}; text after it hides the end.
-PRICE_JSON_VARIANTS = "v struct<" + ", ".join(f"`{c}`: variant" for c in PRICE_FIELDS) + ">, end int, _corrupt string"
+# A message is parsed as the first of two array elements; the second marks its end.
+PRICE_JSON_VARIANTS = "array<struct<" + ", ".join(f"`{c}`: variant" for c in PRICE_FIELDS) + ", `end`: string>>"
 
 # Competitor-price CSV feed, bound by header name.
 PRICE_CSV = T.StructType([

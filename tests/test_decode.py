@@ -1,6 +1,7 @@
 """Decoding rules of price messages: reasons, strict types, round trip."""
 
 import math
+import tempfile
 
 from pricelens.operators import messages as MS
 from tests.helpers import messages
@@ -19,6 +20,12 @@ VALUES = [
     None,
     '{"timestamp": null, "product_id": null, "platform": null, "competitor_price": null}',
     '{}',
+    '{"product_id": "P1"},"x":{"y":1}',
+    '{"product_id": "P1"},"end":1} tail',
+    '{"product_id": "P1"},{"end":"x"}',
+    '{"product_id": "P1"}] tail',
+    '{"product_id": "P1"} tail',
+    '{"product_id": "P1", "product_id": "P2", "end": "x"}',
 ]
 
 
@@ -29,12 +36,21 @@ def test_reasons_partition_input(spark):
     assert set(good) | set(bad) == set(range(len(VALUES)))
     assert not set(good) & set(bad)
     assert bad == {2: "type", 3: "type", 4: "type", 5: "malformed", 6: "malformed",
-                   7: "empty", 8: "empty", 9: "null"}
+                   7: "empty", 8: "empty", 9: "null", **dict.fromkeys(range(12, 17), "malformed")}
     assert good[0].competitor_price == 32.56 and good[0].ts_seconds == 1740787200
     assert math.isnan(good[1].competitor_price) and good[1].competitor_id is None
+    assert good[17].product_id == "P2"
     assert good[10].product_id is None and good[11].ts_seconds is None
 
 
+def test_bad_messages_are_set_aside(spark):
+    msgs, folder = messages(spark, VALUES), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/messages"
+    good = MS.set_bad_messages_aside(msgs, folder)
+    assert sorted(map(str, good.collect())) == sorted(map(str, MS.decode_messages(msgs).collect()))
+    bad = spark.read.parquet(folder).where("bad = 'true'").select("topic_partition", "msg_offset", "msg_key", "value", "reason")
+    assert sorted(map(str, bad.collect())) == sorted(map(str, MS.bad_messages(msgs).collect()))
+
+
 def test_encode_decode_round_trip(spark):
     msgs = messages(spark, VALUES)
     dec = MS.decode_messages(msgs)

@@ -17,13 +17,13 @@ def _timed(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("event_timestamp").isNotNull())
 
 
-def price_changes(clean: DataFrame, bucket: str = "hour") -> DataFrame:
+def price_changes(clean: DataFrame, bucket: str = "hour", extra: tuple[str, ...] = ()) -> DataFrame:
     """Every change of price between consecutive observations of a product on
     a platform, ordered by event time then message order.
 
     Repeats of (product, platform, time, price) are dropped first, keeping the
     earliest message.  What remains is stored once, and scanned per ``bucket``
-    of event time (see ``sequence``).
+    of event time (see ``sequence``).  ``extra`` may name publish_time.
     """
     keys = ["product_code", "platform_name"]
     first = F.min_by(F.struct("topic_partition", "msg_offset", "publish_time"),
@@ -34,7 +34,7 @@ def price_changes(clean: DataFrame, bucket: str = "hour") -> DataFrame:
     seq = previous_row(distinct, keys, "_bucket",
                        ["event_timestamp", *MESSAGE_ORDER], ["price", "event_timestamp"])
     return (seq.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
-            .select("topic_partition", "msg_offset", *keys, "event_timestamp",
+            .select("topic_partition", "msg_offset", *keys, "event_timestamp", *extra,
                     "prev_event_timestamp", "prev_price", "price",
                     (F.col("price") - F.col("prev_price")).cast("decimal(11,2)").alias("change")))
 

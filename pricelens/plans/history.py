@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pricelens.operators import charts as CH
 from pricelens.operators import contracts as CO
 from pricelens.operators import history as HI
 from pricelens.operators.identity import identity_groups
@@ -48,6 +49,11 @@ def history_lookup(spark, folder, product_id="P00042", competitor_id=None,
     return HI.history_lookup(_t(spark, folder, "price_history"), product_id, competitor_id, start, end)
 
 
+def price_chart_points(spark, folder, width: int = 100):
+    """The whole history thinned to the points that a chart of ``width`` columns can show."""
+    return CH.chart_points(_t(spark, folder, "price_history"), width)
+
+
 def history_partitioned_layout(spark, folder):
     """Write the history split by observation date, sorted by product and
     competitor inside each date, and read the layout back."""

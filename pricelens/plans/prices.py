@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pricelens import config
 from pricelens.operators import catalog as CT
 from pricelens.operators import cleaning as CL
+from pricelens.operators import followers as FW
 from pricelens.operators import latest as LT
+from pricelens.operators import levels as LV
 from pricelens.operators import market as MK
 from pricelens.operators import messages as MS
 from pricelens.operators import quality as QL
 from pricelens.operators import sketches as SK
+from pricelens.operators import spans as SN
+from pricelens.operators import spelling as SP
 from pricelens.operators import stats as ST
 from pricelens.operators import trends as TR
 from pricelens.session import configure, work_dir
@@ -121,6 +125,35 @@ def price_changes(spark, folder):
     return TR.price_changes(cleaned(spark, folder))
 
 
+def price_followers(spark, folder, max_delay_s: int = 86_400):
+    """Which platforms answer whose price changes, and how fast."""
+    return FW.price_followers(TR.price_changes(cleaned(spark, folder), extra=("publish_time",)), max_delay_s)
+
+
+def price_levels(spark, folder):
+    """Days on which each product's market price kept its level."""
+    return LV.price_levels(cleaned(spark, folder))
+
+
+def platform_name_suggestions(spark, folder):
+    """The likely intended name of each misspelt platform."""
+    return SP.name_suggestions(cleaned(spark, folder))
+
+
+SPANS = [("2025-03-01 00:00:00", "2025-03-31 00:00:00"), ("2025-03-09 18:00:00", "2025-03-12 06:00:00")]
+
+
+def market_span_summary(spark, folder, spans=SPANS):
+    """Store hourly summaries of the earlier messages, take in the later ones,
+    and answer the spans from what is stored."""
+    clean, at = cleaned(spark, folder), work_dir(spark, "market_summaries")
+    half = messages(spark, folder).select(((F.min(F.unix_seconds("publish_time")) + F.max(F.unix_seconds("publish_time"))) / 2).alias("at")).first()[0]
+    early = F.unix_seconds("publish_time") < F.lit(half or 0)
+    for part in (clean.where(early), clean.where(~early)):
+        SN.add_observations(part, f"{at}/hourly", f"{at}/staging")
+    return SN.summarise_spans(SN.read_summaries(spark, f"{at}/hourly"), spans)
+
+
 def price_trend_slopes(spark, folder):
     return TR.price_trend_slopes(cleaned(spark, folder))
 

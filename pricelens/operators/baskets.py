@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import reliable_checkpoint
+
 
 def abandoned_carts(events: DataFrame, latest: DataFrame) -> DataFrame:
     """Shopper and product pairs with a cart event after the last purchase (a
@@ -20,7 +22,18 @@ def abandoned_carts(events: DataFrame, latest: DataFrame) -> DataFrame:
         *pair, "cart_time", "n_carts", F.col("best.price").alias("best_price"), F.col("best.platform").alias("best_platform"))
 
 
-def bought_together(events: DataFrame) -> DataFrame:
+def _bought_both(baskets: DataFrame, slices: int) -> DataFrame:
+    """The number of shoppers for each ordered pair of different products.
+
+    A shopper's products are dealt out over ``slices`` tasks before they are
+    paired, so one with very many purchases is not left to a single task."""
+    a = baskets.select("user_id", F.col("product_id").alias("product_a"), F.pmod(F.hash("product_id"), F.lit(slices)).alias("slice"))
+    b = baskets.select("user_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    return (a.join(b, ["user_id", "slice"]).where(F.col("product_a") != F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_both")))
+
+
+def bought_together(events: DataFrame, slices: int = 16) -> DataFrame:
     """For each two products, the shoppers who bought both, and the lift over
     independent purchases.
 
@@ -31,11 +44,29 @@ def bought_together(events: DataFrame) -> DataFrame:
     baskets = events.where(F.col("event_type") == "purchase").select("user_id", "product_id").distinct()
     shoppers = baskets.select(F.count_distinct("user_id")).scalar()
     buyers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    a = baskets.select("user_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("user_id", F.col("product_id").alias("product_b"))
-    both = (a.join(b, "user_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_both")))
+    both = _bought_both(baskets, slices).where(F.col("product_a") < F.col("product_b"))
     return (both.join(buyers.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
             .join(buyers.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
             .select("product_a", "product_b", "n_both", "n_a", "n_b",
                     (F.col("n_both").cast("double") * shoppers / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def recommend_products(events: DataFrame, k: int = 10, slices: int = 16) -> DataFrame:
+    """For each buyer the ``k`` products most often bought by shoppers with the
+    same purchases, without those the buyer has.
+
+    Two products are as similar as the number of shoppers who bought both, over
+    the root of the product of their numbers of buyers.  A product's score is the
+    sum of its similarities to what the shopper bought; equal scores are ranked by product.
+    """
+    baskets = reliable_checkpoint(events.where(F.col("event_type") == "purchase").select("user_id", "product_id").distinct())
+    both = _bought_both(baskets, slices).withColumnsRenamed({"product_a": "a", "product_b": "b"})
+    buyers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    similar = (both.join(buyers.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a")
+               .join(buyers.select(F.col("product_id").alias("b"), F.col("n").alias("n_b")), "b")
+               .select("a", "b", (F.col("n_both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("similarity")))
+    scores = (baskets.withColumnRenamed("product_id", "a").join(similar, "a").groupBy("user_id", "b")
+              .agg(F.round(F.sum("similarity"), 9).alias("score")).withColumnRenamed("b", "product_id")
+              .join(baskets, ["user_id", "product_id"], "left_anti").where("score > 0"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "product_id", "rank", "score")

@@ -85,3 +85,8 @@ def abandoned_carts(spark, folder):
 
 def bought_together(spark, folder):
     return BK.bought_together(events(spark, folder))
+
+
+def shopper_recommendations(spark, folder, k: int = 10):
+    """Products for each buyer, from what shoppers with the same purchases bought."""
+    return BK.recommend_products(events(spark, folder), k)

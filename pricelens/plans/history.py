@@ -44,9 +44,19 @@ def history_contract_violations(spark, folder):
                                           _t(spark, folder, "competitors"))
 
 
+def history_by_date(spark, folder):
+    """Write the history split by observation date, with rows of one product or one
+    competitor close together inside each date, and read the layout back."""
+    hist = _t(spark, folder, "price_history").withColumn("obs_date", F.to_date("created_at"))
+    out = work_dir(spark, "price_history_by_date")
+    FS.overwrite_partitions(hist, out, "obs_date", look_up=("product_id", "competitor_id"))
+    return spark.read.schema(hist.schema).parquet(out)
+
+
 def history_lookup(spark, folder, product_id="P00042", competitor_id=None,
                    start="2025-03-10 00:00:00", end="2025-03-11 00:00:00"):
-    return HI.history_lookup(_t(spark, folder, "price_history"), product_id, competitor_id, start, end)
+    """Rows of a product, a competitor or a time, of which only the fitting parts of the layout are read."""
+    return HI.history_lookup(history_by_date(spark, folder), product_id, competitor_id, start, end).drop("obs_date")
 
 
 def price_chart_points(spark, folder, width: int = 100):
@@ -55,12 +65,7 @@ def price_chart_points(spark, folder, width: int = 100):
 
 
 def history_partitioned_layout(spark, folder):
-    """Write the history split by observation date, sorted by product and
-    competitor inside each date, and read the layout back."""
-    hist = _t(spark, folder, "price_history").withColumn("obs_date", F.to_date("created_at"))
-    out = work_dir(spark, "price_history_by_date")
-    FS.overwrite_partitions(hist, out, "obs_date", sort_by=("product_id", "competitor_id"))
-    return spark.read.parquet(out).select(*hist.columns)
+    return history_by_date(spark, folder).drop("obs_date")
 
 
 def catalog_conflicts(spark, folder):

@@ -10,6 +10,7 @@ from pricelens.operators import catalog as CT
 from pricelens.operators import cleaning as CL
 from pricelens.operators import followers as FW
 from pricelens.operators import latest as LT
+from pricelens.operators import leaders as LD
 from pricelens.operators import levels as LV
 from pricelens.operators import market as MK
 from pricelens.operators import messages as MS
@@ -130,6 +131,11 @@ def price_followers(spark, folder, max_delay_s: int = 86_400):
     return FW.price_followers(TR.price_changes(cleaned(spark, folder), extra=("publish_time",)), max_delay_s)
 
 
+def best_offer_timeline(spark, folder):
+    """Which platform led each product's market, at what price and how long."""
+    return LD.best_offer_timeline(cleaned(spark, folder))
+
+
 def price_levels(spark, folder):
     """Days on which each product's market price kept its level."""
     return LV.price_levels(cleaned(spark, folder))

@@ -84,8 +84,8 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                               pa.array([x[1] for x in own], pa.binary())], ["chunk", "body"])
 
     bodies = rows.select("text").mapInArrow(cut, "chunk long, body binary")
-    shared = (bodies.repartition("chunk").groupBy("chunk", "body").agg(F.lit(1).alias("one"))
-              .groupBy("chunk").count().where("count > 1").select("chunk"))
+    # Equal chunks are combined before they move, so one that is everywhere moves once per task.
+    shared = (bodies.distinct().groupBy("chunk").count().where("count > 1").select("chunk"))
     # of n chunks about n*n/2**65 pairs share an identifier by chance: a few at most
     ambiguous = frozenset(r.chunk for r in shared.collect())
 

@@ -90,11 +90,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records, and list them as read back."""
+    """Archive all pages as WARC records, and list them as read back.  A record
+    that cannot be read fails the job."""
     archives = work_dir(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), archives)
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).cast("long")
-    return warc.read_archives(spark, archives, payloads=False).where("problem is null").select(
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    records = warc.read_archives(spark, archives, payloads=False)
+    sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "archive", "offset", "problem")).cast("boolean")).otherwise(True)
+    return records.where(sound).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 

@@ -30,6 +30,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """The ``?`` after the path and what follows, up to ``#`` or the end."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+
+
 def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit(1))
 
@@ -70,31 +75,35 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, id_col: st
     ``rules`` has host, path and verdict (allow or block): a rule fits its host and all
     subdomains, if the path starts with the rule's; the longest rule wins, and
     of equal ones the smaller verdict.  ``listed`` has url: where no rule
-    fits, a URL is blocked if the list has its host and path, and else allowed.
+    fits, a URL is blocked if the list has it, and else allowed.  A listed URL without
+    a query stands for all queries of its page, one with a query for itself alone.
 
-    Returns one row per distinct id and URL: the id, host, path, rule (host and
+    Returns one row per page: the id, host, path, rule (host and
     path of the rule that won, or null) and verdict.  A null URL, or one without
     ``://``, has an empty host and path, and is allowed unless a rule without host and path
     is given.  Other columns are ignored.
     """
     rules = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict").where("rule_host || rule_path is not null")
     entries = rules.select(F.concat(F.lit("r"), "rule_host", "rule_path").alias("key"), "verdict").unionByName(
-        listed.select(F.concat(F.lit("u"), host_of(F.col("url")), path_of(F.col("url"))).alias("key"), F.lit("block").alias("verdict"))
+        listed.select(F.concat(F.lit("u"), host_of(F.col("url")), path_of(F.col("url")), query_of(F.col("url"))).alias("key"), F.lit("block").alias("verdict"))
         .where("key != 'u'")).groupBy("key").agg(F.min("verdict").alias("verdict"))
     labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 0
     lengths = [r[0] for r in rules.select(F.length("rule_path")).distinct().collect()]  # no more than a URL is long
     known = BlockedBloomFilter(entries, "key")
 
-    urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url")).select(
-        "id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
+    urls = pages.select(url.alias("url")).distinct().select(
+        "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), query_of(F.col("url")).alias("query"))
     starts = F.array_distinct(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths] or [F.lit(None).cast("string")]))
     ends = [F.when(F.size(F.split("host", r"\.", labels + 1)) >= n, F.substring_index("host", ".", -n)) for n in range(1, labels + 1)]
     fitting = F.flatten(F.transform(F.array(*ends or [F.lit(None).cast("string")]), lambda end: F.transform(starts, lambda start: F.concat(F.lit("r"), end, start))))
-    keys = F.array_compact(F.array_append(fitting, F.concat(F.lit("u"), "host", "path")))
-    hits = (urls.select("*", F.explode(keys).alias("key")).where(known.may_have(F.col("key"))).join(entries, "key")
-            .select("id", "url", "host", "path", F.struct(
-                F.when(F.col("key").startswith("r"), F.length("key")).otherwise(0).alias("rank"),
-                F.when(F.col("key").startswith("r"), F.expr("substr(key, 2)")).alias("rule"), "verdict").alias("found")))
-    none = F.struct(F.lit(-1).alias("rank"), F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
-    best = hits.unionByName(urls.withColumn("found", none)).groupBy("id", "url", "host", "path").agg(F.max("found").alias("found"))
-    return best.select(F.col("id").alias(id_col), "host", "path", "found.rule", "found.verdict")
+    page = F.concat(F.lit("u"), "host", "path")
+    keys = F.array_compact(F.array_union(fitting, F.array(page, F.concat(page, "query"))))
+    by_rule = F.col("key").startswith("r")
+    hits = (urls.select("url", F.explode(keys).alias("key")).where(known.may_have(F.col("key"))).join(entries, "key")
+            .select("url", F.struct(F.when(by_rule, F.length("key")).otherwise(0).alias("rank"),
+                                    F.when(by_rule, F.expr("substr(key, 2)")).alias("rule"), "verdict").alias("found"))
+            .groupBy("url").agg(F.max("found").alias("found")))
+    rows = pages.select(F.col(id_col).alias("id"), url.alias("url")).join(hits, "url", "left")
+    return rows.select(F.col("id").alias(id_col), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                       "found.rule", F.coalesce("found.verdict", F.lit("allow")).alias("verdict"))

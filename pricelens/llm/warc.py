@@ -4,7 +4,8 @@ Every record is a gzip member of its own.  Pages whose payload an earlier page
 already has become revisit records.  The reader checks each record's structure,
 length and digests.  After a failed check it looks for the next place where a
 valid member or version line begins, goes on from there and reports the bytes in between as
-a quarantined gap, so one damaged record costs no other.
+a quarantined gap.  It looks inside compressed members, too, up to where they are damaged,
+so one damaged record costs no other that can still be decompressed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("archive string, offset long, length long, problem string, record_type string, record_id string, "
            "target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _CHUNK = 1 << 16
 
 
@@ -83,50 +85,69 @@ def _plain_record(data: bytes, at: int) -> tuple[dict, int]:
             "refers_to": head.get("warc-refers-to"), "payload_digest": named, "payload_bytes": size, "payload": payload}, stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member that begins at ``at``, and where it ends."""
-    unpacker, out, view = zlib.decompressobj(31), [], memoryview(data)
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member that begins at ``at``, where it ends, and
+    what is wrong with it; a damaged one has the content before the damage."""
+    unpacker, out, view, step = zlib.decompressobj(31), [], memoryview(data), _CHUNK
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("member without end")
-        out.append(unpacker.decompress(view[at:at + _CHUNK]))
-        at += _CHUNK
-    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data)
+            return b"".join(out), at, "member without end"
+        before = unpacker.copy()
+        try:
+            out.append(unpacker.decompress(view[at:at + step]))
+            at += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(out), at, str(error)
+            unpacker, step = before, max(1, step // 16)  # come closer to the damage
+    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data), None
+
+
+def _scan(data: bytes, start: re.Pattern, read) -> Iterator[dict]:
+    """What ``read`` finds from each start on: (rows, end, problem).  Bytes that
+    no valid record covers become gaps."""
+    at, gap, problem = 0, None, None
+    while at < len(data):
+        found, end, wrong = read(data, at)
+        if gap is not None and (found or wrong is None):
+            yield {"offset": gap, "length": at - gap, "problem": problem}
+            gap = None
+        yield from found
+        if wrong is None:
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, wrong
+        following = start.search(data, at + 1)
+        at = following.start() if following else len(data)
+    if gap is not None:
+        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 
 
-def _records_at(data: bytes, at: int) -> tuple[list[dict], int]:
-    if not data.startswith(b"\x1f\x8b", at):
+def _read_plain(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    try:
         record, end = _plain_record(data, at)
-        return [record], end
-    content, end = _member(data, at)
-    found, inner = [], 0
-    while inner < len(content):
-        record, inner = _plain_record(content, inner)
-        found.append(record)
-    return found, end
+    except ValueError as error:
+        return [], at, str(error)
+    return [record | {"offset": at, "length": end - at}], end, None
+
+
+def _read_any(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    if not data.startswith(b"\x1f\x8b", at):
+        return _read_plain(data, at)
+    content, end, problem = _member(data, at)
+    rows = list(_scan(content, _VERSION, _read_plain))
+    records = [row | {"offset": at, "length": end - at} for row in rows if "problem" not in row]
+    if problem or rows and not records:
+        return records, end, problem or rows[0]["problem"]
+    return records + [row | {"offset": at} for row in rows if "problem" in row], end, None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive, and for each gap between them a row with
-    its ``problem``.  An empty archive has neither."""
-    at, gap, problem = 0, None, None
-    while at < len(data):
-        try:
-            found, end = _records_at(data, at)
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "length": at - gap, "problem": problem}
-            gap = None
-        for record in found:
-            yield record | {"offset": at, "length": end - at}
-        at = end
-    if gap is not None:
-        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+    its ``problem``.  An empty archive has neither.  Rows from a compressed member have
+    its offset; a gap inside a sound member has the length of the damaged content."""
+    return _scan(data, _START, _read_any)
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -136,7 +157,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id is a response and the others revisit it; smaller
     payloads are always responses.  Null payloads are empty.  Rows that repeat
-    both id and payload, and rows without an id, are responses.  An archive
+    both id and payload, and rows without an id, are responses; the latter are
+    named by archive and place.  An archive
     appears under its name only when it is complete, so a repeated task
     replaces its own.
     """
@@ -157,7 +179,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         with store.open_output_stream(part, compression=None) as out:
             for batch in batches:
                 for page, url, text, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    out.write(encode_record(page, url, text.encode(), first, date))
+                    out.write(encode_record(page or f"none-{task.partitionId()}-{n}", url, text.encode(), first, date))
                     n += 1
         store.move(part, f"{path}/{name}.warc.gz")
         yield pa.RecordBatch.from_pydict({"records": [n]})

@@ -47,8 +47,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and of which items."""
-    found = decontamination.find_passages(read_table(spark, folder, "benchmark"), F.col("text"))
-    return (read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return (decontamination.find_passages(docs, read_table(spark, folder, "benchmark"))
             .select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                     (F.col("found.n_hit") > 0).alias("contaminated")))

@@ -55,7 +55,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = docs.withColumn("_found", find_passages(read_table(spark, folder, "benchmark"), F.col("text")))
+    found = find_passages(docs, read_table(spark, folder, "benchmark"), into="_found")
     return found.where(F.col("_found.n_hit") == 0).select(*docs.columns)
 
 

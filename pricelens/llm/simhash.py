@@ -27,6 +27,8 @@ from pricelens.session import reliable_checkpoint
 SECTIONS = 4
 #: Fingerprints in a tile: two tiles and their comparison stay within a few MB.
 TILE = 2048
+#: Tiles of one cell that a task holds at once, to compare all tiles of near cells with them.
+SHARE = 16
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -146,9 +148,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tiles = reliable_checkpoint(firsts.where("first_id is not null").select(cell.cast("int").alias("cell"), "fingerprint", "first_id")
                                 .repartitionByRange("cell", "fingerprint").sortWithinPartitions("cell", "fingerprint")
                                 .mapInArrow(lambda b: _tiles(b, near), "cell int, first long, bits binary, ids binary, others array<int>"))
-    a = tiles.select(F.col("cell").alias("cell_a"), F.col("first").alias("first_a"), F.col("bits").alias("bits_a"),
-                     F.col("ids").alias("ids_a"), F.explode("others").alias("cell"))
-    pairs = (a.join(tiles.drop("others"), "cell")
+    # A full cell is dealt out in shares.  There are at most 17 ** SECTIONS cells to count.
+    shares = tiles.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"))
+    b = (tiles.join(F.broadcast(shares), "cell")
+         .select("cell", F.pmod(F.xxhash64("first"), "shares").cast("int").alias("share"), "first", "bits", "ids"))
+    a = (tiles.select(F.col("cell").alias("cell_a"), F.col("first").alias("first_a"), F.col("bits").alias("bits_a"),
+                      F.col("ids").alias("ids_a"), F.explode("others").alias("cell"))
+         .join(F.broadcast(shares), "cell")
+         .select("*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")))
+    pairs = (a.join(b, ["cell", "share"])
              .where((F.col("cell") != F.col("cell_a")) | (F.col("first_a") <= F.col("first"))))
     links = pairs.select("bits_a", "ids_a", "bits", "ids").mapInArrow(lambda b: _compare(b, radius), "a long, b long")
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")

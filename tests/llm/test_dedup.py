@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from pricelens.llm import shards
+from pricelens.llm import shards, simhash
 from pricelens.llm.exact_dedup import chunks, deduplicate
 from pricelens.llm.simhash import near_duplicate_groups
 from pricelens.llm.substring_dedup import remove_repeated_passages, run_lengths
@@ -90,8 +90,9 @@ def _fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("radius, batch", [(0, 10_000), (2, 10_000), (9, 10_000), (2, 3), (9, 3)])
-def test_near_copies(spark, radius, batch):
+@pytest.mark.parametrize("radius, batch, share", [(0, 10_000, 16), (2, 10_000, 16), (9, 10_000, 16), (2, 3, 1), (9, 3, 2)])
+def test_near_copies(spark, monkeypatch, radius, batch, share):
+    monkeypatch.setattr(simhash, "SHARE", share)
     bits = {i: _fingerprint(text) for i, text, *_ in corpus.rows()}
     group = {i: i for i in bits}
     changed = True

@@ -12,6 +12,7 @@ from __future__ import annotations
 import bisect
 import math
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -45,6 +46,37 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
+def _cuts(sizes: DataFrame, most: float) -> array:
+    """The last id of each range but the final one, for ranges of ids with no
+    more than ``most`` bytes of text, or a single id.  Each task cuts its own
+    part of the sorted ids; only one number pair for each range is collected."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, 0
+        for batch in batches:
+            done = []
+            for doc_id, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if last is not None and held + n > most:
+                    done.append((last, held))
+                    held = 0
+                last, held = doc_id, held + n
+            yield table(done)
+        if last is not None:
+            yield table([(last, held)])
+
+    def table(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)], ["last", "size"])
+
+    found = (sizes.groupBy("id").agg(F.sum("size").alias("size")).repartitionByRange("id").sortWithinPartitions("id")
+             .mapInArrow(runs, "last long, size long").toArrow().sort_by("last"))
+    cuts, held, before = array("q"), 0, None
+    for last, size in zip(found["last"].to_pylist(), found["size"].to_pylist(), strict=True):
+        if before is not None and held + size > most:  # small rests at the ends of tasks join their neighbours
+            cuts.append(before)
+            held = 0
+        before, held = last, held + size
+    return cuts
+
+
 def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int, int]:
     """Rows (shard, ids, lengths, texts), the number of key buckets to use, and
     how many of the first shards hold the rows without an id.
@@ -57,15 +89,10 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sizes = rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
-    total, size, known = sizes.agg(*(F.coalesce(x, F.lit(0)) for x in (
-        F.sum("size"), F.sum(F.when(F.col("id").isNotNull(), F.col("size"))), F.count("id")))).first()
-    aim = min(MAX_SHARD * 2 // 3, max(MIN_SHARD, total / AIM_SHARDS))  # cuts are up to 1.4 times off
-    nulls, ranges = math.ceil((total - size) / aim), max(LEAST_SHARDS, math.ceil(size / aim))
-    # Each id counts once for every quarter of the mean size, so that quantiles of ids divide the text.
-    unit = max(1, size // max(1, 4 * known))
-    cuts = (sizes.where("id is not null").select("id", F.explode(F.sequence(F.lit(0), F.expr(f"size div {unit}"))))
-            .agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], max(40_000, 20 * ranges))).first()[0])
-    cuts = sorted(set(cuts or []))
+    total, size = sizes.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("size", F.when(F.col("id").isNotNull(), F.col("size"))))).first()
+    aim = min(MAX_SHARD * 2 // 3, max(MIN_SHARD, total / AIM_SHARDS))  # hashing deals texts out unevenly
+    nulls = math.ceil((total - size) / aim)
+    cuts = _cuts(sizes.where("id is not null"), size / max(LEAST_SHARDS, math.ceil(size / aim)))
     nulls = nulls or int(sizes.where("id is null").limit(1).count() > 0)
 
     def shard_of(doc_id: int | None, text: bytes) -> int:
@@ -89,7 +116,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
 
     schema = pa.schema([("shard", pa.int32()), ("ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("texts", pa.binary())])
-    buckets = 1 << max(0, math.ceil(math.log2(nulls + ranges)) - 1)
+    buckets = 1 << max(0, math.ceil(math.log2(nulls + len(cuts) + 1)) - 1)
     return rows.mapInArrow(packed, "shard int, ids array<long>, lengths array<long>, texts binary"), buckets, nulls
 
 

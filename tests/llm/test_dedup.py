@@ -68,6 +68,8 @@ def test_shards_have_equal_text(spark, monkeypatch):
     assert nulls > 5 and all(ids[i] == {None} for i in range(nulls))
     ranges = [(min(ids[i]), max(ids[i])) for i in sorted(ids) if i >= nulls]
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+    known = [sizes[i] for i in sorted(sizes) if i >= nulls]
+    assert max(known) <= 9_000 and all(a + b > 6_000 for a, b in zip(known, known[1:], strict=False))
 
 
 def test_passages_of_rows_without_ids(spark, monkeypatch):

@@ -64,5 +64,8 @@ def test_recommendations_equal_a_plain_version(spark):
         scores = [(-round(sum(both[a, p] / sqrt(n[a] * n[p]) for a in own), 9), p) for p in n.keys() - own]
         want |= {(user, p, i, -s) for i, (s, p) in enumerate(sorted(x for x in scores if x[0])[:4], 1)}
     assert {tuple(r) for r in recommend_products(events(spark, rows), 4).collect()} == want
+    # With few, some or no products handled as popular ones.
+    for popular in (1, 6, 15):
+        assert {tuple(r) for r in recommend_products(events(spark, rows), 4, popular=popular).collect()} == want
     pairs = {(r.product_a, r.product_b): r.n_both for r in bought_together(events(spark, rows)).collect()}
     assert pairs == {p: x for p, x in both.items() if p[0] < p[1]}

@@ -48,3 +48,8 @@ def test_price_feed_is_published_once(spark, sf0001):
     topic = spark.read.parquet(f"{checkpoint_root(spark)}/pricelens/price_topic-*/competitor_prices_topic")
     expected = {(r.key, r.value) for r in sent.collect()}
     assert len(expected) == topic.count() and {(r.key, r.value) for r in topic.collect()} == expected
+
+
+def test_stored_rows_are_computed_once(spark):
+    rows = FS.stored(spark.range(20).withColumn("drawn", F.uuid()), work_dir(spark, "test_stored"))
+    assert sorted(rows.collect()) == sorted(rows.collect())

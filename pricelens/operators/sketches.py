@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def distinct_estimate(column: str, rsd: float = 0.01) -> Column:
+    """HyperLogLog estimate of the number of different values, with a relative
+    standard deviation of at most ``rsd``.  The sketch of a group with few values
+    holds only these, so memory follows the values and not the number of groups."""
+    lg_k = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(lg_k)))
+
+
 def approx_distinct_products_hourly(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per platform and hour."""
+    """HyperLogLog estimate of distinct products per platform and hour."""
     w = F.window("event_timestamp", "1 hour")
     return (clean.where(F.col("event_timestamp").isNotNull())
             .groupBy("platform_name", w.alias("w"))
-            .agg(F.approx_count_distinct("product_code", rsd).alias("n_products_est"),
+            .agg(distinct_estimate("product_code", rsd).alias("n_products_est"),
                  F.count(F.lit(1)).alias("n_rows"))
             .select("platform_name", F.col("w.start").alias("window_start"), "n_products_est", "n_rows"))
 

@@ -1,6 +1,7 @@
 """Shopper-event summaries on made-up log rows with results worked out by hand."""
 
 from pricelens.operators import behavior as BH
+from pricelens.operators.sketches import distinct_estimate
 from tests.helpers import at, clean, events
 
 LOG = "timestamp string, user_id string, product_id string, event_type string, device string, location string"
@@ -42,3 +43,10 @@ def test_top_products_and_heavy_shoppers(spark):
     assert top == {(1, 1): ("P3", 2), (1, 2): ("P1", 1), (2, 1): ("P1", 1)}
     heavy = [(r.user_id, r.day.day, *tuple(r)[2:]) for r in BH.heavy_shoppers_daily(log, 2.0).collect()]
     assert heavy == [("U1", 1, 4, 4, 0, 3)]  # 6 events on 3 shopper-days
+
+
+def test_distinct_estimates_of_small_and_large_groups(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 50000, 'large', concat('small', id % 2000)) AS g", "if(id % 5 = 0, null, cast(id AS string)) AS v")
+    found = {r.g: r.n for r in rows.groupBy("g").agg(distinct_estimate("v").alias("n")).collect()}
+    assert abs(found.pop("large") - 40_000) < 2_000
+    assert len(found) == 2_000 and all(n == (0 if int(g[5:]) % 5 == 0 else 5) for g, n in found.items())

@@ -39,6 +39,11 @@ def test_timeline_equals_a_plain_version(spark, sf0001):
     assert len(want) > 300 and sorted(map(tuple, best_offer_timeline(rows).collect()), key=str) == want
 
 
+def test_timeline_of_products_spread_over_tasks(spark, sf0001):
+    rows = prices.cleaned(spark, sf0001).drop("processed_at").cache()
+    assert sorted(map(tuple, best_offer_timeline(rows, busy=20).collect()), key=str) == _plain_timeline(rows.collect())
+
+
 def test_lead_passes_on_when_the_leader_raises_its_price(spark):
     rows = clean(spark, [("P", "B", "c", 5, at(1)), ("P", "A", "c", 7, at(2)), ("P", "B", "c", 9, at(4)), ("P", "C", "c", 7, at(5)), ("P", "C", "c", 3, None)])
     found = [(r.valid_from.day, r.valid_to and r.valid_to.day, float(r.best_price), r.best_platform) for r in best_offer_timeline(rows).orderBy("valid_from").collect()]

@@ -3,6 +3,9 @@
 import math
 import tempfile
 
+from pyspark.sql import functions as F
+
+from pricelens.functions import decode as D
 from pricelens.operators import messages as MS
 from tests.helpers import messages
 
@@ -43,6 +46,18 @@ def test_reasons_partition_input(spark):
     assert good[10].product_id is None and good[11].ts_seconds is None
 
 
+def test_usual_messages_decode_as_by_the_full_check(spark):
+    # Made-up messages at the edges of the usual form.
+    usual = ['{"platform": "Stra\\u00dfe", "competitor_price": 50, "timestamp": -5}', '{"product_id":"P1","product_id":null}', '{"competitor_price": 0.1234567890123}',
+             '{"competitor_price": 123456789012345.678901234567891, "product_id": "Größe ✓"}', VALUES[0], VALUES[10]]
+    other = ['{"competitor_price": -0.0}', '{"timestamp": 01}', '{"platform": "\\ud83d\\ude00"}', '{"platform": "a\\"b"}', '{"product_id": "a\nb"}', '{"x": 1}', '{}',
+             '{"timestamp": 1.0}', '{"platform": "a",}', '{"platform": "a"} {}', '{"timestamp": 12345678901234567890}', VALUES[1], None]
+    rows = messages(spark, usual + other + VALUES).select("value", D.parse_usual_json(F.col("value")).alias("u"), D.parse_price_json(F.col("value")).alias("j"))
+    found = rows.select("value", "u", D.bad_reason(F.col("value"), F.col("j")).alias("reason"), F.struct(*D.decoded_fields(F.col("j"))).alias("full")).collect()
+    assert {r.value for r in found if r.u} == set(usual)
+    assert all(r.reason is None and str(tuple(r.u)) == str(tuple(r.full)) for r in found if r.u)
+
+
 def test_bad_messages_are_set_aside(spark):
     msgs, folder = messages(spark, VALUES), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/messages"
     good = MS.set_bad_messages_aside(msgs, folder)

@@ -39,9 +39,12 @@ def test_timeline_equals_a_plain_version(spark, sf0001):
     assert len(want) > 300 and sorted(map(tuple, best_offer_timeline(rows).collect()), key=str) == want
 
 
-def test_timeline_of_products_spread_over_tasks(spark, sf0001):
-    rows = prices.cleaned(spark, sf0001).drop("processed_at").cache()
-    assert sorted(map(tuple, best_offer_timeline(rows, busy=20).collect()), key=str) == _plain_timeline(rows.collect())
+def test_timeline_of_products_spread_over_tasks(spark):
+    rng = random.Random(5)
+    rows = clean(spark, [(rng.choice("PPPQR"), rng.choice("ABCD"), "c", rng.randint(1, 9), at(rng.randint(1, 9), rng.randint(0, 23))) for _ in range(300)]).cache()
+    want = _plain_timeline(rows.collect())
+    for busy in (1, 60, 1000):
+        assert sorted(map(tuple, best_offer_timeline(rows, busy=busy).collect()), key=str) == want
 
 
 def test_lead_passes_on_when_the_leader_raises_its_price(spark):

@@ -43,9 +43,12 @@ def test_landing_checks_headers(spark):
         BJ.start_landing(BJ.read_landing_csv_stream(spark, f"{root}/other"), f"{root}/table2", f"{root}/ck2").awaitTermination()
 
 
-def test_price_feed_is_published_once(spark, sf0001):
+def test_price_feed_is_published_once(spark, sf0001, monkeypatch):
+    made = []  # the run's own folder, as other runs of the session may have published too
+    monkeypatch.setattr(feeds, "work_dir", lambda *args: made.append(work_dir(*args)) or made[-1])
     sent = feeds.price_feed_publish(spark, sf0001)
-    topic = spark.read.parquet(f"{checkpoint_root(spark)}/pricelens/price_topic-*/competitor_prices_topic")
+    assert len(made) == 1 and made[0].startswith(f"{checkpoint_root(spark)}/pricelens/price_topic-")
+    topic = spark.read.parquet(f"{made[0]}/competitor_prices_topic")
     expected = {(r.key, r.value) for r in sent.collect()}
     assert len(expected) == topic.count() and {(r.key, r.value) for r in topic.collect()} == expected
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import decode as D
 from pricelens.operators import messages as MS
-from tests.helpers import messages
+from tests.helpers import T0, messages, price_json
 
 # Made-up message values covering each decoding rule.
 VALUES = [
@@ -93,3 +93,12 @@ def test_dedup_keeps_earliest_and_is_idempotent(spark):
     assert sorted(r.msg_offset for r in once.collect()) == [0, 2]
     twice = MS.dedup_observations(once)
     assert sorted(r.msg_offset for r in twice.collect()) == [0, 2]
+
+
+def test_only_doubtful_messages_are_parsed_in_search_of_bad_ones(spark, monkeypatch):
+    # Made up for the test, broken ones too.
+    values = [price_json(T0, "P1", "Amazon", 5.0)] * 20 + [None, " ", "{", '{"timestamp": "1"}', '{"other": 1}']
+    parsed, classify = [], MS.classify_messages
+    monkeypatch.setattr(MS, "classify_messages", lambda m: parsed.append(m.count()) or classify(m))
+    found = sorted(r.reason for r in MS.bad_messages(messages(spark, values)).collect())
+    assert found == ["empty", "malformed", "null", "type"] and parsed == [5]

@@ -14,6 +14,19 @@ from pricelens.sinks import files as FS
 from pricelens.sources import csv_feeds
 
 
+def test_rows_of_an_unsorted_table_are_computed_once(spark):
+    path, seen = work_dir(spark, "test_computed_once"), spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        seen.add(1)
+        return n, n % 3
+
+    rows = spark.createDataFrame(spark.sparkContext.range(3000, numSlices=4).map(counted), "k long, p long")
+    FS.overwrite_partitions(rows, path, "p")
+    assert seen.value == 3000
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(n, n % 3) for n in range(3000)]
+
+
 def test_assign_ids_follow_order(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"),
                                      F.when(F.col("id") % 13 == 0, None).otherwise(F.col("id") % 50).alias("t"))

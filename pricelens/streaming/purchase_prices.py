@@ -32,9 +32,21 @@ def join_purchases(events: DataFrame, clean: DataFrame, event_delay: str = "1 da
 
 
 def start_purchase_prices(events: DataFrame, clean: DataFrame, table: str, checkpoint: str, event_delay: str = "1 day",
-                          price_delay: str = "2 days", interval: str | None = None):
+                          price_delay: str = "2 days", interval: str | None = None, state_tasks: int | None = None):
     """Append joined purchases to ``table``, each once, also across restarts.
-    Without an ``interval`` the query takes the input that is there and ends."""
+    Without an ``interval`` the query takes the input that is there and ends.
+
+    ``state_tasks`` tasks keep the open hours, by default as many as the session
+    has shuffle partitions.  In every trigger each of them writes six state files,
+    however few rows it has, so about two for each core are best.  The first start
+    settles the number for its checkpoint; later ones keep it."""
     writer = (join_purchases(events, clean, event_delay, price_delay).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start(table)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    conf = events.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_tasks or usual))
+    try:
+        return writer.start(table)  # the query takes its own copy of the settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
